@@ -14,7 +14,6 @@ def k_core(
     right: str,
     min_left: int,
     min_right: int,
-    max_iterations: int = 100,
 ) -> DataFrame:
     """Keep the largest subset of distinct (left, right) pairs in which every left
     value has at least ``min_left`` right partners and every right value at least
@@ -25,14 +24,15 @@ def k_core(
     (semi joins), and checkpoints the survivors to the shared checkpoint folder, which
     cuts the lineage so a lost executor never replays earlier rounds.  Removing every
     under-connected pair at once reaches the same unique fixed point as removing them
-    one by one.  Other columns of ``pairs`` are carried along.
+    one by one.  Every round that does not stop removes at least one pair, so the loop
+    ends.  Other columns of ``pairs`` are carried along.
     """
     spark = pairs.sparkSession
     checkpoint_root(spark)
     columns = pairs.columns
     current = pairs.checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_iterations):
+    while True:
         ok_left = current.groupBy(left).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") >= min_left)
         ok_right = current.groupBy(right).agg(F.count(F.lit(1)).alias("_d")).where(F.col("_d") >= min_right)
         kept = (
