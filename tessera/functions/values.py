@@ -115,8 +115,8 @@ def exact_mean_text(total: Column | str, count: Column | str, decimals: int) ->
     count is zero or null, so a caller can substitute its own placeholder."""
     t = _col(total).cast("decimal(24,6)")
     n = _col(count).cast("decimal(12,0)")
-    rounded = F.round(t / n, decimals)
-    return F.when(_col(count) > 0, F.format_string(f"%.{decimals}f", rounded))
+    rounded = F.round(t / n, decimals).cast(f"decimal(20,{decimals})")
+    return F.when(_col(count) > 0, rounded.cast("string"))
 
 
 def revenue(price: Column | str = "price", freight: Column | str = "freight_value") -> Column:
