@@ -28,6 +28,7 @@ from tessera.functions.values import age_band_4, age_band_6, epoch_year, release
 from tessera.operators.dedup import latest_per_key, preferred_per_key
 from tessera.operators.graph import k_core
 from tessera.operators.ranking import arg_max, top_k_per_group
+from tessera.sources.sinks import write_table
 from tessera.sources.tables import Tables
 
 UNKNOWN = "Unknown"
@@ -413,6 +414,21 @@ def ratings_k_core(ratings: DataFrame, min_user: int = 5, min_movie: int = 5) ->
     return k_core(pairs, "user_id", "movie_id", min_user, min_movie)
 
 
+# ---------------------------------------------------------------------------
+# writers
+
+
+def write_movie_catalog(movies: DataFrame, path: str) -> None:
+    """Write the clean catalogue, replacing an earlier one, so a rerun over the same
+    listings leaves the same table."""
+    write_table(movie_catalog_latest(movies), path, mode="overwrite")
+
+
+def write_ratings_k_core(ratings: DataFrame, path: str, min_user: int = 5, min_movie: int = 5) -> None:
+    """Write the k-core pairs as a Parquet table."""
+    write_table(ratings_k_core(ratings, min_user, min_movie), path, mode="errorifexists")
+
+
 # ---------------------------------------------------------------------------
 # jobs over a data folder
 

@@ -24,7 +24,7 @@ from tessera.functions.text import lowercase, tokenize_default, tokenize_spaces
 from tessera.operators.joins import flag_listed, remove_listed
 from tessera.operators.ranking import arg_max, top_k_per_group
 from tessera.session import scratch_path
-from tessera.sources.sinks import read_delimited, write_delimited
+from tessera.sources.sinks import read_delimited, write_delimited, write_key_value
 from tessera.sources.tables import Tables
 
 POSITIVE = "positive"
@@ -274,6 +274,27 @@ def review_count_reports(reviews: DataFrame, above: int = 500) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# writers
+
+
+def write_review_tables(reviews: DataFrame, stop_words: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """Write the lower-cased reviews, the token table and the token table without stop
+    words as tab-separated text under ``root`` (``lowercased``, ``tokens``,
+    ``tokens_no_stopwords``), readable again with ``read_delimited``."""
+    base = root.rstrip("/")
+    write_delimited(reviews_lowercased(reviews), f"{base}/lowercased", sep="\t", mode=mode)
+    write_delimited(review_tokens(reviews), f"{base}/tokens", sep="\t", mode=mode)
+    write_delimited(review_tokens_no_stopwords(reviews, stop_words), f"{base}/tokens_no_stopwords", sep="\t", mode=mode)
+
+
+def write_top_aspects(reviews: DataFrame, root: str, mode: str = "errorifexists") -> None:
+    """Write ``aspect,count`` for the most negative and the most positive aspect to
+    ``top_negative`` and ``top_positive`` under ``root``."""
+    for name, df in (("top_negative", top_negative_aspect(reviews)), ("top_positive", top_positive_aspect(reviews))):
+        write_key_value(df, "aspect", "total", f"{root.rstrip('/')}/{name}", sep=",", mode=mode)
+
+
 # ---------------------------------------------------------------------------
 # jobs over a data folder
 

@@ -2,9 +2,11 @@ import os
 
 import pytest
 
+from tessera.plans import ratings as R
 from tessera.plans import reports as P
 from tessera.plans import reports_sql as SQL
 from tessera.plans import reviews as V
+from tessera.sources.sinks import read_delimited
 from tessera.sources.tables import Tables
 
 from .conftest import data_path
@@ -63,3 +65,29 @@ def test_count_reports_written_descending(spark, scratch):
     counts = [int(x.rsplit(":", 1)[1]) for x in lines]
     assert counts == sorted(counts, reverse=True)
     assert len(lines) == V.reviews_by_category(t.hotel_reviews).count()
+
+
+def test_review_table_and_aspect_writers(spark, scratch):
+    t = Tables(spark, data_path("odd"))
+    root = os.path.join(scratch, "reviews")
+    V.write_review_tables(t.hotel_reviews, t.stop_words, root)
+    back = read_delimited(spark, os.path.join(root, "tokens"), V.TOKEN_SCHEMA)
+    assert sorted(back.collect(), key=str) == sorted(V.review_tokens(t.hotel_reviews).collect(), key=str)
+    lower = read_delimited(spark, os.path.join(root, "lowercased"), "id bigint, review string, category string, "
+                           "aspect string, sentiment string")
+    assert sorted(lower.collect(), key=str) == sorted(V.reviews_lowercased(t.hotel_reviews).collect(), key=str)
+    V.write_top_aspects(t.hotel_reviews, root)
+    neg = spark.read.text(os.path.join(root, "top_negative")).collect()
+    best = V.top_negative_aspect(t.hotel_reviews).first()
+    assert [r.value for r in neg] == [f"{best.aspect},{best.total}"]
+
+
+def test_catalog_and_k_core_writers(spark, scratch):
+    t = Tables(spark, data_path("odd"))
+    cat = os.path.join(scratch, "catalog")
+    R.write_movie_catalog(t.movies, cat)
+    R.write_movie_catalog(t.movies, cat)
+    assert spark.read.parquet(cat).count() == R.movie_catalog_latest(t.movies).count()
+    core = os.path.join(scratch, "core")
+    R.write_ratings_k_core(t.movie_ratings, core, 2, 2)
+    assert spark.read.parquet(core).count() == R.ratings_k_core(t.movie_ratings, 2, 2).count()
