@@ -88,3 +88,19 @@ class Tables:
     @property
     def order_reviews(self) -> DataFrame:
         return self.read("order_reviews")
+
+
+def read_csv_table(spark: SparkSession, path: str, sep: str = ";", infer_types: bool = True) -> DataFrame:
+    """A delimited file or folder with a header row, as exported by spreadsheets and
+    shop systems.  Column names are lower-cased so ``Order_ID`` and ``order_id`` name
+    the same column; with ``infer_types`` Spark samples the data to choose types
+    (one extra pass), otherwise every column is text."""
+    df = (
+        spark.read.option("header", "true")
+        .option("sep", sep)
+        .option("inferSchema", "true" if infer_types else "false")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .option("preferDate", "false")
+        .csv(path)
+    )
+    return df.toDF(*[c.lower() for c in df.columns])
