@@ -16,6 +16,11 @@ Shared rules:
 Scale notes: every analysis aggregates ratings to the coarsest key it can (per movie,
 per user, per (movie, band)) *before* joining labels, so the joins see one row per key
 instead of one per rating, and the hot movie and the hot user are combined map-side.
+Where raw ratings must meet user profiles (gender, age band), the join is on user_id
+after the profiles are reduced to one row per user; a user holding a large share of
+the ratings makes one oversized join partition, which adaptive execution splits into
+several tasks (each reading the single matching profile row), see
+``tessera.session.scale_settings``.
 """
 
 from __future__ import annotations

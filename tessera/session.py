@@ -26,6 +26,37 @@ DEFAULT_CONF = {
 }
 
 
+MIB = 1 << 20
+
+
+def scale_settings(
+    input_bytes: int,
+    total_cores: int,
+    partition_bytes: int = 256 * MIB,
+    max_partitions: int = 200_000,
+) -> dict[str, str]:
+    """Settings that keep every task's input near ``partition_bytes`` at a given size.
+
+    The shuffle starts with about one partition per ``partition_bytes`` of input (at
+    least two waves of the cluster's cores) and adaptive execution merges the small
+    ones after each stage, so the same setting serves the large scans and the small
+    aggregated tails.  A partition is counted as skewed above twice the target and
+    split, which is what keeps a key holding a large share of the rows (a hot movie or
+    user) from landing in one task.
+    """
+    wanted = -(-input_bytes // partition_bytes)
+    partitions = max(2 * total_cores, min(max_partitions, wanted))
+    size = f"{partition_bytes // MIB}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{2 * partition_bytes // MIB}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+
+
 def build_session(
     app_name: str = "tessera",
     master: str | None = None,
