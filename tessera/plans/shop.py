@@ -27,7 +27,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.values import parse_decimal, parse_digits, parse_minute_timestamp, revenue
+from tessera.functions.values import (
+    DIGITS_PATTERN,
+    MINUTE_TIMESTAMP_PATTERN,
+    parse_decimal,
+    parse_digits,
+    parse_minute_timestamp,
+    revenue,
+)
 from tessera.operators.ranking import arg_max, global_rank
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import SHOP_TABLES, Tables
@@ -56,9 +63,22 @@ def shop_orders_clean(orders: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def purchase_time_problem(text) -> F.Column:
+    """Why a purchase time is unusable: 'missing' (null or empty), 'layout' (not
+    'yyyy-MM-dd HH:mm') or 'impossible_time' (right layout, no such calendar time);
+    null when usable."""
+    t = F.col(text) if isinstance(text, str) else text
+    return (
+        F.when(t.isNull() | (t == ""), F.lit("missing"))
+        .when(~t.rlike(MINUTE_TIMESTAMP_PATTERN), F.lit("layout"))
+        .when(parse_minute_timestamp(t).isNull(), F.lit("impossible_time"))
+    )
+
+
 def shop_orders_quarantine(orders: DataFrame) -> DataFrame:
-    """Order rows whose purchase time is unusable, with the original text."""
-    return with_purchase_time(orders).where(F.col("purchase_ts").isNull()).drop("purchase_ts")
+    """Order rows whose purchase time is unusable, as stored, with the reason."""
+    reason = purchase_time_problem("order_purchase_timestamp")
+    return orders.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def write_shop_orders_clean(orders: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -78,9 +98,20 @@ def order_reviews_clean(reviews: DataFrame, valid_range: tuple[int, int] | None
     )
 
 
+def score_problem(text, valid_range: tuple[int, int] | None = None) -> F.Column:
+    """Why a review score is unusable: 'missing' (null), 'not_digits' or
+    'out_of_range' (outside ``valid_range``); null when usable."""
+    t = F.col(text) if isinstance(text, str) else text
+    reason = F.when(t.isNull(), F.lit("missing")).when(~t.rlike(DIGITS_PATTERN), F.lit("not_digits"))
+    if valid_range is not None:
+        reason = reason.when(parse_digits(t, valid_range).isNull(), F.lit("out_of_range"))
+    return reason
+
+
 def order_reviews_quarantine(reviews: DataFrame, valid_range: tuple[int, int] | None = None) -> DataFrame:
-    """Review rows whose score is unusable, as stored."""
-    return reviews.where(parse_digits("review_score", valid_range).isNull())
+    """Review rows whose score is unusable, as stored, with the reason."""
+    reason = score_problem("review_score", valid_range)
+    return reviews.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
 def write_order_reviews_clean(
@@ -492,5 +523,13 @@ def shop_orders_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return shop_orders_clean(Tables(spark, root).shop_orders)
 
 
+def shop_orders_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return shop_orders_quarantine(Tables(spark, root).shop_orders)
+
+
+def order_reviews_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return order_reviews_quarantine(Tables(spark, root).order_reviews)
+
+
 def order_reviews_clean_job(spark: SparkSession, root: str) -> DataFrame:
     return order_reviews_clean(Tables(spark, root).order_reviews)

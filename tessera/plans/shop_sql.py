@@ -162,3 +162,16 @@ SELECT table_name, column_name, position, data_type FROM (VALUES
   ('order_reviews', 'review_creation_date', 4, 'timestamp_ntz')
 ) AS t(table_name, column_name, position, data_type)
 """
+
+SHOP_ORDERS_QUARANTINE = f"""
+SELECT *, CASE WHEN order_purchase_timestamp IS NULL OR order_purchase_timestamp = '' THEN 'missing'
+               WHEN NOT regexp_full_match(order_purchase_timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}')
+                    THEN 'layout'
+               ELSE 'impossible_time' END AS reason
+FROM shop_orders WHERE {_TS} IS NULL
+"""
+
+ORDER_REVIEWS_QUARANTINE = f"""
+SELECT *, CASE WHEN review_score IS NULL THEN 'missing' ELSE 'not_digits' END AS reason
+FROM order_reviews WHERE {_DIGITS} IS NULL
+"""

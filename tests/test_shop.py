@@ -50,9 +50,29 @@ CASES = {
                           "order_delivered_carrier_date:timestamp_ntz"),
     "order_reviews_clean": (S.order_reviews_clean_job, SQL.ORDER_REVIEWS_CLEAN,
                             "review_id:string,order_id:string,review_score:int,review_creation_date:timestamp_ntz"),
+    "shop_orders_quarantine": (S.shop_orders_quarantine_job, SQL.SHOP_ORDERS_QUARANTINE,
+                               "order_id:string,customer_trx_id:string,order_status:string,"
+                               "order_purchase_timestamp:string,order_delivered_carrier_date:timestamp_ntz,"
+                               "reason:string"),
+    "order_reviews_quarantine": (S.order_reviews_quarantine_job, SQL.ORDER_REVIEWS_QUARANTINE,
+                                 "review_id:string,order_id:string,review_score:string,"
+                                 "review_creation_date:timestamp_ntz,reason:string"),
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_and_quarantine_partition_the_rows(spark, folder):
+    t = Tables(spark, data_path(folder))
+    usable = S.usable_orders(t.shop_orders).count()
+    assert usable + S.shop_orders_quarantine(t.shop_orders).count() == t.shop_orders.count()
+    for rng in (None, (1, 5)):
+        bad = S.order_reviews_quarantine(t.order_reviews, rng)
+        good = t.order_reviews.where(S.parse_digits("review_score", rng).isNotNull()).count()
+        assert good + bad.count() == t.order_reviews.count()
+    reasons = {r.reason for r in S.order_reviews_quarantine(t.order_reviews, (1, 5)).collect()}
+    assert reasons <= {"missing", "not_digits", "out_of_range"} and "out_of_range" in reasons
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, folder):
