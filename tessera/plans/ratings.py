@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import split_list
 from tessera.functions.values import age_band_4, age_band_6, epoch_year, release_year
+from tessera.operators.aggregates import merge_totals, partial_totals, pivot_totals
 from tessera.operators.dedup import latest_per_key, preferred_per_key
 from tessera.operators.graph import k_core
 from tessera.operators.ranking import arg_max, top_k_per_group
@@ -66,9 +67,7 @@ def preferred_viewers(viewers: DataFrame) -> DataFrame:
 
 def per_movie_totals(ratings: DataFrame) -> DataFrame:
     """movie_id, total (sum of ratings), n (count) over non-null ratings."""
-    return rated(ratings).groupBy("movie_id").agg(
-        F.sum("rating").alias("total"), F.count("rating").alias("n")
-    )
+    return partial_totals(rated(ratings), "movie_id", "rating")
 
 
 def _genres(listings: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def genre_rating_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     labelled = totals.join(genres, "movie_id", "left").select(
         F.explode(F.coalesce("genre_list", F.array(F.lit(UNKNOWN)))).alias("genre"), "total", "n"
     )
-    return labelled.groupBy("genre").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    return merge_totals(labelled, "genre")
 
 
 def genre_rating_weighted(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -257,14 +256,7 @@ def movie_gender_totals(ratings: DataFrame, viewers: DataFrame, movies: DataFram
         .where(F.col("g").isin("M", "F"))
     )
     joined = rated(ratings).select("user_id", "movie_id", "rating").join(genders, "user_id", "inner")
-    is_m = F.col("g") == "M"
-    is_f = F.col("g") == "F"
-    per_movie = joined.groupBy("movie_id").agg(
-        F.sum(F.when(is_m, F.col("rating"))).alias("male_total"),
-        F.count(F.when(is_m, F.col("rating"))).alias("male_n"),
-        F.sum(F.when(is_f, F.col("rating"))).alias("female_total"),
-        F.count(F.when(is_f, F.col("rating"))).alias("female_n"),
-    )
+    per_movie = pivot_totals(joined, "movie_id", F.col("g"), (("M", "male"), ("F", "female")), "rating")
     titles = movie_listings(movies).select("movie_id", "title")
     return per_movie.join(titles, "movie_id", "left").withColumn(
         "title", F.coalesce("title", F.lit(UNKNOWN))
@@ -303,12 +295,7 @@ def movie_age_totals(ratings: DataFrame, viewers: DataFrame, movies: DataFrame)
     without ratings (full outer match)."""
     bands = preferred_viewers(viewers).select("user_id", age_band_4("age").alias("band"))
     joined = rated(ratings).select("user_id", "movie_id", "rating").join(bands, "user_id", "inner")
-    aggs = []
-    for band, name in AGE_WIDE_COLUMNS:
-        in_band = F.col("band") == band
-        aggs.append(F.sum(F.when(in_band, F.col("rating"))).alias(f"{name}_total"))
-        aggs.append(F.count(F.when(in_band, F.col("rating"))).alias(f"{name}_n"))
-    per_movie = joined.groupBy("movie_id").agg(*aggs)
+    per_movie = pivot_totals(joined, "movie_id", F.col("band"), AGE_WIDE_COLUMNS, "rating")
     titles = movie_listings(movies).select("movie_id", "title")
     return per_movie.join(titles, "movie_id", "full").withColumn("title", F.coalesce("title", F.lit(UNKNOWN)))
 
