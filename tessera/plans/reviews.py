@@ -49,6 +49,15 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_space_tokens(reviews: DataFrame) -> DataFrame:
+    """One row per token of the space-only tokenizer (lower case, punctuation kept),
+    stop words included: the tokens the top-word lists count before removing stop
+    words, for comparison with ``review_tokens``."""
+    return reviews.select(
+        "id", F.explode(tokenize_spaces("review")).alias("word"), "category", "aspect", "sentiment"
+    )
+
+
 def review_tokens_no_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The token rows without tokens equal to a stop word."""
     return remove_listed(review_tokens(reviews), stop_words, "word")
@@ -307,6 +316,10 @@ def review_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     return review_tokens(Tables(spark, root).hotel_reviews)
 
 
+def review_space_tokens_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_space_tokens(Tables(spark, root).hotel_reviews)
+
+
 def review_tokens_no_stopwords_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return review_tokens_no_stopwords(t.hotel_reviews, t.stop_words)

@@ -135,3 +135,10 @@ f AS (SELECT category, count(*) AS n_tokens,
       FROM tokens GROUP BY category)
 SELECT category, n_tokens, n_stop, n_stop / n_tokens AS stop_share FROM f
 """
+
+REVIEW_SPACE_TOKENS = """
+SELECT id, word, category, aspect, sentiment FROM (
+    SELECT id, unnest(list_filter(string_split(lower(review), ' '), lambda t: t <> '')) AS word,
+           category, aspect, sentiment
+    FROM hotel_reviews)
+"""

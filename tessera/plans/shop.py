@@ -368,6 +368,23 @@ def seller_delivery_lateness(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_monthly_lateness(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase (year, month): shipped (line, order row) pairs, late
+    ones and the mean delay in days.  Order rows with an unusable purchase time are
+    left out, since they have no month."""
+    shipped = usable_orders(orders).where(F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", "order_delivered_carrier_date",
+        F.year("purchase_ts").alias("year"), F.month("purchase_ts").alias("month"),
+    )
+    joined = items.select("order_id", "seller_id", "shipping_limit_date").join(shipped, "order_id")
+    delay = F.datediff(F.to_date("order_delivered_carrier_date"), F.to_date("shipping_limit_date"))
+    return joined.groupBy("seller_id", "year", "month").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(delay > 0).alias("n_late"),
+        F.avg(delay).alias("avg_delay_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # customers
 
@@ -514,6 +531,11 @@ def seller_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return seller_ranking(Tables(spark, root).order_items)
 
 
+def seller_monthly_lateness_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return seller_monthly_lateness(t.order_items, t.shop_orders)
+
+
 def country_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return country_revenue(t.order_items, t.shop_orders, t.shop_customers)

@@ -175,3 +175,13 @@ ORDER_REVIEWS_QUARANTINE = f"""
 SELECT *, CASE WHEN review_score IS NULL THEN 'missing' ELSE 'not_digits' END AS reason
 FROM order_reviews WHERE {_DIGITS} IS NULL
 """
+
+SELLER_MONTHLY_LATENESS = f"""
+WITH {_USABLE},
+d AS (SELECT i.seller_id, CAST(year(o.ts) AS INTEGER) AS year, CAST(month(o.ts) AS INTEGER) AS month,
+             date_diff('day', CAST(i.shipping_limit_date AS DATE), CAST(o.order_delivered_carrier_date AS DATE)) AS delay
+      FROM order_items i JOIN usable o USING (order_id) WHERE o.order_delivered_carrier_date IS NOT NULL)
+SELECT seller_id, year, month, count(*) AS n_lines, count(*) FILTER (WHERE delay > 0) AS n_late,
+       avg(delay) AS avg_delay_days
+FROM d GROUP BY seller_id, year, month
+"""

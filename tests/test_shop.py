@@ -50,6 +50,9 @@ CASES = {
                           "order_delivered_carrier_date:timestamp_ntz"),
     "order_reviews_clean": (S.order_reviews_clean_job, SQL.ORDER_REVIEWS_CLEAN,
                             "review_id:string,order_id:string,review_score:int,review_creation_date:timestamp_ntz"),
+    "seller_monthly_lateness": (S.seller_monthly_lateness_job, SQL.SELLER_MONTHLY_LATENESS,
+                                "seller_id:string,year:int,month:int,n_lines:bigint,n_late:bigint,"
+                                "avg_delay_days:double"),
     "shop_orders_quarantine": (S.shop_orders_quarantine_job, SQL.SHOP_ORDERS_QUARANTINE,
                                "order_id:string,customer_trx_id:string,order_status:string,"
                                "order_purchase_timestamp:string,order_delivered_carrier_date:timestamp_ntz,"
