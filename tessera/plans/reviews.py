@@ -166,8 +166,13 @@ def review_label_conflicts(reviews: DataFrame) -> DataFrame:
 def review_length_stats(reviews: DataFrame) -> DataFrame:
     """Per category: distinct (id, review) pairs with non-null id, their mean and largest
     token count (default tokenizer; null text has 0 tokens)."""
-    distinct = reviews.where(F.col("id").isNotNull()).select("category", "id", "review").distinct()
-    lengths = distinct.select("category", F.coalesce(F.size(tokenize_default("review")), F.lit(0)).alias("n"))
+    # Tokens are counted before deduplication, so the shuffle carries a 32-byte digest
+    # of each text instead of the text itself.
+    per_row = reviews.where(F.col("id").isNotNull()).select(
+        "category", "id", F.sha2("review", 256).alias("digest"),
+        F.coalesce(F.size(tokenize_default("review")), F.lit(0)).alias("n"),
+    )
+    lengths = per_row.distinct()
     return lengths.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.avg("n").alias("avg_tokens"),
