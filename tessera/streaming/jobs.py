@@ -36,7 +36,7 @@ from tessera.plans import reviews as V
 from tessera.plans import shop as S
 from tessera.session import scratch_path
 from tessera.sources.tables import table_path
-from tessera.streaming.sinks import KeyedChangeTable, read_appended, start_append
+from tessera.streaming.sinks import KeyedChangeTable, read_appended, start_append, with_trigger
 from tessera.streaming.sources import table_stream
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "shard")
@@ -120,10 +120,15 @@ def catalog_updates(movies: DataFrame) -> DataFrame:
 
 
 def start_keyed(
-    updates: DataFrame, keys: Sequence[str], folders: StreamFolders, available_now: bool = True
+    updates: DataFrame,
+    keys: Sequence[str],
+    folders: StreamFolders,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> tuple[StreamingQuery, KeyedChangeTable]:
+    """Keep a keyed table current from a stream of updates (see ``KeyedChangeTable``)."""
     table = KeyedChangeTable(folders.output, keys, updates.schema)
-    return table.start(updates, folders.checkpoint, available_now=available_now), table
+    return table.start(updates, folders.checkpoint, available_now, processing_time), table
 
 
 def _run_keyed(
@@ -162,9 +167,11 @@ class RatingLineIngest:
         finally:
             classified.unpersist()
 
-    def start(self, lines: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    def start(
+        self, lines: DataFrame, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    ) -> StreamingQuery:
         writer = lines.writeStream.foreachBatch(self.write_batch).option("checkpointLocation", checkpoint)
-        return writer.trigger(availableNow=available_now).start()
+        return with_trigger(writer, available_now, processing_time).start()
 
     def _read(self, spark: SparkSession, path: str, columns: Sequence[str], schema: str) -> DataFrame:
         return read_appended(spark, path, schema).select(*columns)

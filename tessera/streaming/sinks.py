@@ -26,6 +26,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COLUMN = "batch_id"
 
 
+def with_trigger(writer, available_now: bool = True, processing_time: str | None = None):
+    """``processing_time`` (e.g. '1 minute') runs continuously; otherwise
+    ``available_now`` processes what is there and stops; with neither, Spark's
+    default trigger starts a batch as soon as the previous one ends."""
+    if processing_time:
+        return writer.trigger(processingTime=processing_time)
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -54,9 +65,7 @@ class KeyedChangeTable:
         """Start the streaming query that keeps this table current."""
         writer = updates.writeStream.outputMode("update").foreachBatch(self.write_batch)
         writer = writer.option("checkpointLocation", checkpoint)
-        writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-            availableNow=available_now)
-        return writer.start()
+        return with_trigger(writer, available_now, processing_time).start()
 
     def read_current(self, spark: SparkSession) -> DataFrame:
         """The newest row per key over all stored batches."""
@@ -86,9 +95,7 @@ def start_append(
     """Append the rows of a stream to the Parquet table at ``path`` exactly once."""
     writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(
-        availableNow=available_now)
-    return writer.start()
+    return with_trigger(writer, available_now, processing_time).start()
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

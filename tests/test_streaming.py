@@ -168,3 +168,21 @@ def test_hourly_watermark_drops_only_late_rows(spark, scratch):
         J.start_append(J.hourly_ratings_watermarked(stream, "2 hours"), out, ckpt).awaitTermination()
     got = {(r.hour_start.hour, r.n_ratings, r.avg_rating) for r in spark.read.parquet(out).collect()}
     assert got == {(0, 1, 4.0), (5, 2, 2.5)}
+
+
+def test_continuous_trigger_picks_up_new_files(spark, scratch):
+    root = data_path("odd")
+    files = split_table(os.path.join(root, "order_items.parquet"), os.path.join(scratch, "in"), 2)
+    arrived = os.path.join(scratch, "arrived")
+    os.makedirs(arrived)
+    os.rename(files[0], os.path.join(arrived, os.path.basename(files[0])))
+    folders = J.StreamFolders(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    query, tbl = J.start_keyed(S.seller_revenue(table_stream(spark, arrived)), ["seller_id"], folders,
+                               processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        os.rename(files[1], os.path.join(arrived, os.path.basename(files[1])))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(tbl.read_current(spark), S.seller_revenue(Tables(spark, root).order_items))
