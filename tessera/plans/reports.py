@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.values import exact_mean_text
 from tessera.plans import ratings as R
-from tessera.plans import reviews as V
 from tessera.sources.sinks import write_lines
 from tessera.sources.tables import Tables
 
