@@ -1,0 +1,59 @@
+"""Joins that stay balanced when one key holds a large share of the fact rows.
+
+In a shuffle join all rows of a key meet in one task, so a key with a third of the
+rows makes one task as large as a third of the job.  ``split_hot_join`` finds the keys
+with more than ``hot_rows`` fact rows (a count per key, combined map-side), joins the
+facts of those keys with a broadcast of their dimension rows where the facts already
+are (no shuffle of the hot rows at all), and joins the remaining facts normally.  The
+union of the two parts is exactly the join.
+
+The hot-key list is bounded: no more than (fact rows / ``hot_rows``) keys can exceed
+the threshold, and it is counted before anything is broadcast; above
+``max_hot_keys`` the plain join is used and adaptive execution splits skewed
+partitions at run time instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS_CONF = "tessera.skew.hotKeyRows"
+DEFAULT_HOT_ROWS = 5_000_000
+DEFAULT_MAX_HOT_KEYS = 100_000
+
+
+def hot_keys(facts: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Keys of ``facts`` with more than ``hot_rows`` rows."""
+    return facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows).select(key)
+
+
+def configured_hot_rows(facts: DataFrame) -> int:
+    value = facts.sparkSession.conf.get(HOT_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_HOT_ROWS
+
+
+def split_hot_join(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    hot_rows: int | None = None,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+) -> DataFrame:
+    """Inner join of ``facts`` with ``dim`` on ``key``, with hot keys split off.
+
+    ``dim`` should hold few rows per key (a profile or label table), since the rows of
+    the hot keys are broadcast.  ``hot_rows`` defaults to the session setting
+    ``tessera.skew.hotKeyRows`` (5,000,000 rows when unset)."""
+    threshold = hot_rows if hot_rows is not None else configured_hot_rows(facts)
+    found = hot_keys(facts, key, threshold).limit(max_hot_keys + 1).collect()
+    if not found or len(found) > max_hot_keys:
+        return facts.join(dim, key, "inner")
+    spark = facts.sparkSession
+    hot = F.broadcast(spark.createDataFrame(found, facts.select(key).schema))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = facts.join(hot, key, "left_semi").join(hot_dim, key, "inner")
+    cold_part = facts.join(hot, key, "left_anti").join(dim, key, "inner")
+    return hot_part.unionByName(cold_part)

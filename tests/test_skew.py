@@ -1,0 +1,62 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from tessera.operators.skew import hot_keys, split_hot_join
+from tessera.plans import ratings as R
+from tessera.sources.tables import Tables
+
+from .conftest import data_path
+
+
+def bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_split_join_equals_plain_join(spark):
+    t = Tables(spark, data_path("odd"))
+    facts = R.rated(t.movie_ratings).select("user_id", "movie_id", "rating")
+    dim = R.preferred_viewers(t.viewers).select("user_id", "gender")
+    top = facts.groupBy("user_id").count().orderBy(F.desc("count")).first()["count"]
+    assert hot_keys(facts, "user_id", top - 1).count() >= 1
+    plain = facts.join(dim, "user_id")
+    for threshold in (top - 1, 1, 10 ** 9):
+        assert bag(split_hot_join(facts, dim, "user_id", hot_rows=threshold)) == bag(plain)
+
+
+def test_hot_rows_are_not_shuffled(spark):
+    # Made-up facts: user 1 holds most rows.
+    rows = [(1, m) for m in range(500)] + [(u, 0) for u in range(2, 40)]
+    facts = spark.createDataFrame(rows, "user_id bigint, movie_id bigint")
+    dim = spark.createDataFrame([(u, "M" if u % 2 else "F") for u in range(1, 40)], "user_id bigint, g string")
+    joined = split_hot_join(facts, dim, "user_id", hot_rows=100)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+    assert bag(joined) == bag(facts.join(dim, "user_id"))
+
+
+def test_too_many_hot_keys_falls_back_to_plain_join(spark):
+    facts = spark.createDataFrame([(u % 5, u) for u in range(100)], "user_id bigint, movie_id bigint")
+    dim = spark.createDataFrame([(u, u) for u in range(5)], "user_id bigint, age bigint")
+    joined = split_hot_join(facts, dim, "user_id", hot_rows=1, max_hot_keys=3)
+    assert "Union" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert bag(joined) == bag(facts.join(dim, "user_id"))
+
+
+def test_profile_analyses_unchanged_when_heavy_users_are_split(spark):
+    t = Tables(spark, data_path("sf0.01"))
+    jobs = [
+        lambda: R.movie_gender_wide(t.movie_ratings, t.viewers, t.movies),
+        lambda: R.movie_age_wide(t.movie_ratings, t.viewers, t.movies),
+        lambda: R.movie_age_long(t.movie_ratings, t.viewers),
+        lambda: R.age_band_genre_ratings(t.movie_ratings, t.viewers, t.movies),
+    ]
+    plain = [bag(job().select([F.round(c, 9).alias(c) if c.startswith("avg") else c for c in job().columns]))
+             for job in jobs]
+    spark.conf.set("tessera.skew.hotKeyRows", "20")
+    try:
+        split = [bag(job().select([F.round(c, 9).alias(c) if c.startswith("avg") else c for c in job().columns]))
+                 for job in jobs]
+    finally:
+        spark.conf.unset("tessera.skew.hotKeyRows")
+    assert split == plain
