@@ -36,6 +36,7 @@ from tessera.functions.values import (
     revenue,
 )
 from tessera.operators.ranking import arg_max, global_rank
+from tessera.operators.skew import split_hot_join
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import SHOP_TABLES, Tables
 
@@ -209,11 +210,13 @@ def category_review_score(
 
     Instead of materialising the combinations, each side is reduced per order (lines
     per category, order rows, score sum and count) and the combination counts are
-    multiplied, which gives the same mean.
+    multiplied, which gives the same mean.  Best-selling products appear in a large
+    share of the item lines, so their lines meet the product table through a broadcast
+    of just those products (``split_hot_join``).
     """
+    categories = products.select("product_id", "product_category_name")
     lines = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "product_category_name"), "product_id")
+        split_hot_join(items.select("order_id", "product_id"), categories, "product_id")
         .groupBy("order_id", "product_category_name")
         .agg(F.count(F.lit(1)).alias("i_n"))
     )

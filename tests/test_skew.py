@@ -60,3 +60,20 @@ def test_profile_analyses_unchanged_when_heavy_users_are_split(spark):
     finally:
         spark.conf.unset("tessera.skew.hotKeyRows")
     assert split == plain
+
+
+def test_category_review_score_unchanged_when_products_are_split(spark):
+    from tessera.plans import shop as S
+    t = Tables(spark, data_path("sf0.01"))
+
+    def run():
+        df = S.category_review_score(t.order_items, t.products, t.shop_orders, t.order_reviews)
+        return bag(df.select("product_category_name", F.round("average_review_score", 9)))
+
+    plain = run()
+    spark.conf.set("tessera.skew.hotKeyRows", "5")
+    try:
+        split = run()
+    finally:
+        spark.conf.unset("tessera.skew.hotKeyRows")
+    assert split == plain
