@@ -323,8 +323,10 @@ def country_revenue(items: DataFrame, orders: DataFrame, customers: DataFrame) -
     """Revenue and distinct orders per customer country over (line, order row, customer
     row) combinations."""
     per_order = items.groupBy("order_id").agg(F.sum(revenue()).alias("rev"))
-    order_country = orders.select("order_id", "customer_trx_id").join(
-        customers.select("customer_trx_id", "customer_country"), "customer_trx_id"
+    order_country = split_hot_join(
+        orders.select("order_id", "customer_trx_id"),
+        customers.select("customer_trx_id", "customer_country"),
+        "customer_trx_id",
     )
     joined = order_country.join(per_order, "order_id")
     return joined.groupBy("customer_country").agg(

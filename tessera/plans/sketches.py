@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.skew import split_hot_join
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
 from tessera.plans import shop as S
@@ -75,8 +76,11 @@ def approx_order_value_quantiles(
     """
     values = S.order_values(items)
     countries = (
-        orders.select("order_id", "customer_trx_id")
-        .join(customers.select("customer_trx_id", "customer_country"), "customer_trx_id")
+        split_hot_join(
+            orders.select("order_id", "customer_trx_id"),
+            customers.select("customer_trx_id", "customer_country"),
+            "customer_trx_id",
+        )
         .select("order_id", "customer_country")
         .distinct()
     )
