@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each ratings analysis returns.
+"""DuckDB SQL stating what each ratings analysis returns.
 
 Each constant runs over views named after the tables and is compared with the Spark
 result in the test suite.  They restate the rules independently of the DataFrame code.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the text reports.
+"""DuckDB SQL for the text reports.
 
 Means are rounded half up in integer arithmetic from the exact sum and count; the
 ratings are half points, so twice a sum is an integer.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each review-text analysis returns."""
+"""DuckDB SQL stating what each review-text analysis returns."""
 
 # Default tokenizer: lower case, delete . , @ ! ^, split on space, quote, comma, ( ) *.
 _TOKENS = """

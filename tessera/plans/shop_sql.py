@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each shop analysis returns."""
+"""DuckDB SQL stating what each shop analysis returns."""
 
 # Parsed purchase time: exactly 'yyyy-MM-dd HH:mm' and a real calendar time, else null.
 _TS = """CASE WHEN regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with reference SQL run by DuckDB."""
+"""Helpers to compare a Spark result with SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from tessera.sources.tables import Tables
 from .conftest import data_path
 from .support import assert_same, duck
 
-# (job, reference SQL, expected schema)
+# (job, DuckDB SQL, expected schema)
 CASES = {
     "movie_rating_summary": (R.movie_rating_summary_job, SQL.MOVIE_RATING_SUMMARY,
                              "movie_id:bigint,title:string,avg_rating:double,n_ratings:bigint"),
@@ -59,7 +59,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     job, sql, schema = CASES[name]
     root = data_path(folder)
     df = job(spark, root)

@@ -24,7 +24,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     job, sql, schema = CASES[name]
     root = data_path(folder)
     df = job(spark, root)

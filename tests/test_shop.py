@@ -78,7 +78,7 @@ def test_clean_and_quarantine_partition_the_rows(spark, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_sql(spark, name, folder):
     job, sql, schema = CASES[name]
     root = data_path(folder)
     df = job(spark, root)
@@ -87,7 +87,7 @@ def test_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_customer_features_match_reference_sql(spark, folder):
+def test_customer_features_match_duckdb_sql(spark, folder):
     root = data_path(folder)
     t = Tables(spark, root)
     seg = S.customer_segments(t.shop_orders, t.order_items)
