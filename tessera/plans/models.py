@@ -59,11 +59,15 @@ def sentiment_examples(reviews: DataFrame) -> DataFrame:
 
 
 def sentiment_pipeline(
-    num_features: int = 1 << 18, min_doc_freq: int = 5, reg: float = 0.02, l1_share: float = 0.5, max_iter: int = 100,
+    num_features: int = 1 << 16, min_doc_freq: int = 5, reg: float = 0.02, l1_share: float = 0.5, max_iter: int = 100,
 ) -> Pipeline:
     """Token presence (binary, hashed) weighted by IDF, where tokens in fewer than
     ``min_doc_freq`` training reviews get weight 0, then elastic-net logistic
-    regression, whose L1 part keeps the few sentiment-bearing words."""
+    regression, whose L1 part keeps the few sentiment-bearing words.
+
+    Every iteration sums a dense gradient of ``num_features`` values per task, so the
+    hashed space is kept at 2^16: larger spaces gave the same held-out accuracy here
+    at over twice the training time."""
     return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features, binary=True),
         IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
