@@ -190,20 +190,25 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _depth(n_rated: Column, k: int) -> Column:
-    """Candidates to request for a user: k plus the next power of two >= n_rated."""
-    return F.lit(k) + F.pow(F.lit(2), F.ceil(F.log2(F.greatest(n_rated, F.lit(1))))).cast("int")
+def _depth(n_rated: Column, k: int, growth: int, n_items: int) -> Column:
+    """Candidates to request for a user: k plus the next power of ``growth`` >= n_rated,
+    never more than the number of movies with factors."""
+    steps = F.ceil(F.log(float(growth), F.greatest(n_rated, F.lit(1)).cast("double")) - F.lit(1e-9))
+    depth = F.lit(k) + F.pow(F.lit(float(growth)), steps).cast("long")
+    return F.least(depth, F.lit(n_items)).cast("int")
 
 
-def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int) -> DataFrame:
+def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int, growth: int = 4) -> DataFrame:
     """Exact top-k movies per user among movies with factors that the user has not rated.
 
     A user who rated n movies needs at most k + n scored candidates, so users are
-    grouped by k + 2^ceil(log2 n) and each group asks the model for that many; the
-    number of groups is logarithmic in the largest n.  Rated movies are then removed
-    with an anti join and the best k remaining kept."""
+    grouped by k + growth^ceil(log_growth n) (capped at the number of movies) and each
+    group asks the model for that many.  The number of groups is logarithmic in the
+    largest n, and no user gets more than growth * n + k candidates.  Rated movies are
+    then removed with an anti join and the best k remaining kept."""
+    n_items = model.itemFactors.count()
     per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-    per_user = per_user.withColumn("depth", _depth(F.col("n_rated"), k))
+    per_user = per_user.withColumn("depth", _depth(F.col("n_rated"), k, growth, n_items))
     depths = sorted(r.depth for r in per_user.select("depth").distinct().collect())
     candidates = None
     for depth in depths:
