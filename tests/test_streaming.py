@@ -186,3 +186,36 @@ def test_continuous_trigger_picks_up_new_files(spark, scratch):
     finally:
         query.stop()
     assert_same_rows(tbl.read_current(spark), S.seller_revenue(Tables(spark, root).order_items))
+
+
+def test_compaction_snapshot_lets_readers_skip_old_batches(spark, scratch):
+    root = data_path("odd")
+    files = split_table(os.path.join(root, "movie_ratings.parquet"), os.path.join(scratch, "in"), 5)
+    arrived = os.path.join(scratch, "arrived")
+    os.makedirs(arrived)
+    folders = J.StreamFolders(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+
+    def run():
+        stream = table_stream(spark, arrived, max_files_per_trigger=1)
+        query, tbl = J.start_keyed(J.movie_rating_stats(stream), ["movie_id"], folders)
+        query.awaitTermination()
+        return tbl
+
+    for f in files[:3]:
+        os.rename(f, os.path.join(arrived, os.path.basename(f)))
+    tbl = run()
+    before = bag(tbl.read_current(spark))
+    upto = tbl.compact(spark, folders.checkpoint)
+    assert upto is not None and tbl.latest_snapshot(spark) == upto
+    assert bag(tbl.read_current(spark)) == before
+    for f in files[3:]:
+        os.rename(f, os.path.join(arrived, os.path.basename(f)))
+    tbl = run()
+    current = tbl.read_current(spark)
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    pruned = [line for line in plan.splitlines() if "PartitionFilters" in line and "batch_id" in line]
+    assert pruned and all(f"> {upto}" in line for line in pruned)
+    want = R.movie_rating_summary(Tables(spark, root).movie_ratings, Tables(spark, root).movies)
+    assert_same_rows(current, want.select("movie_id", "n_ratings", "avg_rating"))
+    assert tbl.compact(spark, folders.checkpoint) > upto
+    assert_same_rows(tbl.read_current(spark), want.select("movie_id", "n_ratings", "avg_rating"))
