@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import tokenize_default
-from tessera.operators.ranking import top_k_per_group
+from tessera.operators.ranking import global_rank, top_k_per_group
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
 from tessera.plans import shop as S
@@ -122,10 +122,44 @@ def review_sentiment_classifier(
 # rating factors
 
 
-def rating_pairs(ratings: DataFrame) -> DataFrame:
-    """One row per rated (user, movie): the mean of its non-null ratings and their count.
+INT32_MIN, INT32_MAX = -(1 << 31), (1 << 31) - 1
+
+
+class IdCodec:
+    """Maps an id column to the 32-bit ids that ALS accepts, and back.
+
+    When every id already fits, ids are only cast.  Otherwise each distinct id gets
+    its position in id order, computed with the distributed ``global_rank`` (range
+    partitioning plus per-partition offsets, never a single-partition window), and
+    the mapping is applied and reversed with joins."""
+
+    def __init__(self, col: str, table: DataFrame | None):
+        self.col = col
+        self.table = table
+
+    @classmethod
+    def fit(cls, df: DataFrame, col: str) -> IdCodec:
+        lo, hi = df.agg(F.min(col), F.max(col)).first()
+        if lo is None or (lo >= INT32_MIN and hi <= INT32_MAX):
+            return cls(col, None)
+        ranked = global_rank(df.select(col).distinct(), [F.col(col).asc()], "_code")
+        return cls(col, ranked.select(col, (F.col("_code") - 1).cast("int").alias("_code")))
 
-    ALS needs 32-bit ids; it raises an error for ids outside that range."""
+    def encode(self, df: DataFrame) -> DataFrame:
+        if self.table is None:
+            return df.withColumn(self.col, F.col(self.col).cast("int"))
+        coded = df.join(self.table, self.col).drop(self.col).withColumnRenamed("_code", self.col)
+        return coded.select(*df.columns)
+
+    def decode(self, df: DataFrame) -> DataFrame:
+        if self.table is None:
+            return df.withColumn(self.col, F.col(self.col).cast("bigint"))
+        plain = df.withColumnRenamed(self.col, "_code").join(self.table, "_code").drop("_code")
+        return plain.select(*df.columns)
+
+
+def rating_pairs(ratings: DataFrame) -> DataFrame:
+    """One row per rated (user, movie): the mean of its non-null ratings and their count."""
     return R.rated(ratings).groupBy("user_id", "movie_id").agg(
         F.avg("rating").alias("rating"), F.count("rating").alias("n_rows")
     )
@@ -166,18 +200,21 @@ def rating_matrix_factorization(
     pairs = rating_pairs(ratings).withColumn(
         "_test", in_sample(F.struct("user_id", "movie_id"), test_fraction, seed)
     )
-    train = pairs.where(~F.col("_test"))
+    users, movies = IdCodec.fit(pairs, "user_id"), IdCodec.fit(pairs, "movie_id")
+    coded = movies.encode(users.encode(pairs))
+    train = coded.where(~F.col("_test"))
     model = fit_rating_factors(train, rank, max_iter, reg, seed)
     if model_path:
         model.write().save(model_path)
     mean = train.agg(F.avg("rating")).first()[0]
-    scored = model.transform(pairs.where("_test"))
+    scored = model.transform(coded.where("_test"))
     known = ~F.isnan("prediction")
-    return scored.select(
-        F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
+    result = scored.select(
+        "user_id", "movie_id", "rating",
         F.when(known, F.col("prediction").cast("double")).otherwise(F.lit(mean)).alias("prediction"),
         known.alias("from_factors"),
     )
+    return movies.decode(users.decode(result))
 
 
 def prediction_error(predictions: DataFrame) -> DataFrame:
@@ -228,12 +265,13 @@ def movie_recommendations_top_k(
 ) -> DataFrame:
     """user_id, rank, movie_id, title, score: the k best-scored unrated movies per user."""
     pairs = rating_pairs(ratings)
-    model = fit_rating_factors(pairs, rank=rank, max_iter=max_iter, seed=seed)
-    top = recommend_unrated(model, pairs, k)
+    users, movies_ids = IdCodec.fit(pairs, "user_id"), IdCodec.fit(pairs, "movie_id")
+    coded = movies_ids.encode(users.encode(pairs))
+    model = fit_rating_factors(coded, rank=rank, max_iter=max_iter, seed=seed)
+    top = movies_ids.decode(users.decode(recommend_unrated(model, coded, k)))
     titles = R.movie_listings(movies).select("movie_id", "title")
     return top.join(titles, "movie_id", "left").select(
-        F.col("user_id").cast("bigint"), "rank", F.col("movie_id").cast("bigint"),
-        F.coalesce("title", F.lit(R.UNKNOWN)).alias("title"), "score",
+        "user_id", "rank", "movie_id", F.coalesce("title", F.lit(R.UNKNOWN)).alias("title"), "score",
     )
 
 

@@ -98,3 +98,27 @@ def test_kmeans_segments_cover_every_customer(spark):
     assert seg.count() == feats.count() == seg.select("customer_trx_id").distinct().count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= set(range(4))
     assert seg.select("customer_trx_id", "n_orders").subtract(feats.select("customer_trx_id", "n_orders")).count() == 0
+
+
+def test_ids_beyond_32_bits_are_mapped_and_restored(spark):
+    # Made-up ratings whose user and movie ids do not fit in 32 bits.
+    rng = np.random.default_rng(11)
+    a, b = rng.uniform(0.5, 1.5, (30, 2)), rng.uniform(0.5, 1.5, (20, 2))
+    big_u, big_m = 10 ** 12, 5 * 10 ** 11
+    rows = [(big_u + u, big_m + m, float(a[u] @ b[m]), 0, "s")
+            for u in range(30) for m in range(20) if rng.random() < 0.7]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, ts bigint, shard string")
+    codec = M.IdCodec.fit(ratings, "user_id")
+    assert codec.table is not None
+    assert sorted(r.user_id for r in codec.decode(codec.encode(ratings)).select("user_id").distinct().collect()) == \
+        sorted({r[0] for r in rows})
+    pred = M.rating_matrix_factorization(ratings, rank=2, max_iter=15, reg=0.01).cache()
+    assert pred.schema["user_id"].dataType.simpleString() == "bigint"
+    assert pred.where(pred.user_id < big_u).count() == 0 and pred.count() > 0
+    assert M.prediction_error(pred).first().rmse < 0.2
+    movies = spark.createDataFrame([(big_m + m, f"Movie {m} (2001)", "Drama", 1) for m in range(20)],
+                                   "movie_id bigint, title string, genres string, line_no bigint")
+    recs = M.movie_recommendations_top_k(ratings, movies, k=3).collect()
+    rated = {(r[0], r[1]) for r in rows}
+    assert recs and all(r.movie_id >= big_m and (r.user_id, r.movie_id) not in rated for r in recs)
+    assert all(r.title.startswith("Movie") for r in recs)
