@@ -288,6 +288,25 @@ def review_count_reports(reviews: DataFrame, above: int = 500) -> DataFrame:
     )
 
 
+def sentiment_word_lift(reviews: DataFrame, stop_words: DataFrame, min_count: int = 20) -> DataFrame:
+    """Which words lean positive: per non-stop token (default tokenizer) of rows with
+    sentiment exactly 'positive' or 'negative', its occurrences on each side, the
+    positive share, and ``lift`` = that share / the positive share of all such tokens.
+    Words with fewer than ``min_count`` occurrences are left out."""
+    rows = reviews.where(F.col("sentiment").isin(POSITIVE, NEGATIVE))
+    tokens = remove_listed(review_tokens(rows), stop_words, "word")
+    is_pos = F.col("sentiment") == POSITIVE
+    per_word = tokens.groupBy("word").agg(
+        F.count_if(is_pos).alias("n_positive"), F.count_if(~is_pos).alias("n_negative")
+    )
+    overall = tokens.agg(F.avg(is_pos.cast("double"))).scalar()
+    total = F.col("n_positive") + F.col("n_negative")
+    share = F.col("n_positive") / total
+    return per_word.where(total >= min_count).select(
+        "word", "n_positive", "n_negative", share.alias("share_positive"), (share / overall).alias("lift")
+    )
+
+
 # ---------------------------------------------------------------------------
 # writers
 
@@ -325,6 +344,11 @@ def review_space_tokens_job(spark: SparkSession, root: str) -> DataFrame:
     return review_space_tokens(Tables(spark, root).hotel_reviews)
 
 
+def sentiment_word_lift_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return sentiment_word_lift(t.hotel_reviews, t.stop_words)
+
+
 def review_tokens_no_stopwords_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return review_tokens_no_stopwords(t.hotel_reviews, t.stop_words)

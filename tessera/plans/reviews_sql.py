@@ -142,3 +142,14 @@ SELECT id, word, category, aspect, sentiment FROM (
            category, aspect, sentiment
     FROM hotel_reviews)
 """
+
+SENTIMENT_WORD_LIFT = f"""
+WITH {_TOKENS},
+t AS (SELECT word, sentiment = 'positive' AS pos FROM tokens
+      WHERE sentiment IN ('positive', 'negative') AND word NOT IN (SELECT word FROM stop_words)),
+w AS (SELECT word, count(*) FILTER (WHERE pos) AS n_positive, count(*) FILTER (WHERE NOT pos) AS n_negative
+      FROM t GROUP BY word)
+SELECT word, n_positive, n_negative, n_positive / (n_positive + n_negative) AS share_positive,
+       (n_positive / (n_positive + n_negative)) / (SELECT avg(CAST(pos AS DOUBLE)) FROM t) AS lift
+FROM w WHERE n_positive + n_negative >= 20
+"""

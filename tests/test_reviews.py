@@ -17,6 +17,8 @@ CASES = {
                            "id:bigint,review:string,category:string,aspect:string,sentiment:string"),
     "review_tokens": (V.review_tokens_job, SQL.REVIEW_TOKENS, TOKEN_SCHEMA),
     "review_space_tokens": (V.review_space_tokens_job, SQL.REVIEW_SPACE_TOKENS, TOKEN_SCHEMA),
+    "sentiment_word_lift": (V.sentiment_word_lift_job, SQL.SENTIMENT_WORD_LIFT,
+                            "word:string,n_positive:bigint,n_negative:bigint,share_positive:double,lift:double"),
     "review_tokens_no_stopwords": (V.review_tokens_no_stopwords_job, SQL.REVIEW_TOKENS_NO_STOPWORDS, TOKEN_SCHEMA),
     "frequent_words": (V.frequent_words_job, SQL.FREQUENT_WORDS, "word:string,total_count:bigint"),
     "reviews_by_category": (V.reviews_by_category_job, SQL.REVIEWS_BY_CATEGORY,
