@@ -185,3 +185,14 @@ SELECT seller_id, year, month, count(*) AS n_lines, count(*) FILTER (WHERE delay
        avg(delay) AS avg_delay_days
 FROM d GROUP BY seller_id, year, month
 """
+
+# Segment rule with the default thresholds: mean order value 250, 60 days between purchases.
+CUSTOMER_SEGMENTS = f"""
+WITH f AS ({CUSTOMER_SEGMENT_FEATURES})
+SELECT *, CASE WHEN n_orders = 1 THEN 'one_time'
+               WHEN avg_order_value >= 250 AND avg_days_between <= 60 THEN 'loyal_big_spender'
+               WHEN avg_days_between <= 60 THEN 'frequent'
+               WHEN avg_order_value >= 250 THEN 'big_spender'
+               ELSE 'occasional' END AS segment
+FROM f
+"""

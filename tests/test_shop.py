@@ -50,6 +50,9 @@ CASES = {
                           "order_delivered_carrier_date:timestamp_ntz"),
     "order_reviews_clean": (S.order_reviews_clean_job, SQL.ORDER_REVIEWS_CLEAN,
                             "review_id:string,order_id:string,review_score:int,review_creation_date:timestamp_ntz"),
+    "customer_segments": (S.customer_segments_job, SQL.CUSTOMER_SEGMENTS,
+                          "customer_trx_id:string,n_orders:bigint,avg_order_value:double,"
+                          "avg_days_between:double,segment:string"),
     "seller_monthly_lateness": (S.seller_monthly_lateness_job, SQL.SELLER_MONTHLY_LATENESS,
                                 "seller_id:string,year:int,month:int,n_lines:bigint,n_late:bigint,"
                                 "avg_delay_days:double"),
