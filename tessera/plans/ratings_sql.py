@@ -190,3 +190,18 @@ j AS (SELECT CASE WHEN p.age < 18 THEN '<18' WHEN p.age <= 25 THEN '18-25' WHEN
       WHERE p.age IS NOT NULL)
 SELECT age_group, genre, count(*) AS n_ratings, avg(rating) AS avg_rating FROM j GROUP BY ALL
 """
+
+# Per genre, the smallest rating whose cumulative count reaches ceil(p * n).
+RATING_QUANTILES_PER_GENRE = f"""
+WITH {_LISTINGS}, {_RATED},
+g AS (SELECT unnest(l.genre_list) AS genre, r.rating FROM rated r JOIN listings l USING (movie_id)),
+hist AS (SELECT genre, rating, count(*) AS c FROM g GROUP BY genre, rating),
+cum AS (SELECT genre, rating,
+               sum(c) OVER (PARTITION BY genre ORDER BY rating ROWS UNBOUNDED PRECEDING) AS cum,
+               CAST(sum(c) OVER (PARTITION BY genre) AS DOUBLE) AS n
+        FROM hist)
+SELECT genre,
+       min(rating) FILTER (WHERE cum >= ceil(n * CAST(0.5 AS DOUBLE))) AS p50,
+       min(rating) FILTER (WHERE cum >= ceil(n * CAST(0.9 AS DOUBLE))) AS p90
+FROM cum GROUP BY genre
+"""

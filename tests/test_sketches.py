@@ -109,3 +109,12 @@ def test_quantiles_by_hand(spark):
     r = K.approx_rating_quantiles_per_genre(ratings, movies).first()
     assert (r.p50, r.p90) == (5.0, 9.0)
     assert Tables  # imported for symmetry with other tests
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rating_quantiles_equal_exact_sql(spark, folder):
+    from tessera.plans import ratings_sql as RQ
+
+    from .support import assert_same
+    root = data_path(folder)
+    assert_same(K.approx_rating_quantiles_per_genre_job(spark, root), duck(root), RQ.RATING_QUANTILES_PER_GENRE)
