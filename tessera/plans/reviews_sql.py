@@ -153,3 +153,11 @@ SELECT word, n_positive, n_negative, n_positive / (n_positive + n_negative) AS s
        (n_positive / (n_positive + n_negative)) / (SELECT avg(CAST(pos AS DOUBLE)) FROM t) AS lift
 FROM w WHERE n_positive + n_negative >= 20
 """
+
+# Words making up at least 0.1% of all tokens, with their exact counts.
+FREQUENT_WORDS_BY_SHARE = f"""
+WITH {_TOKENS},
+c AS (SELECT word, count(*) AS est_count FROM tokens GROUP BY word)
+SELECT word, est_count FROM c
+WHERE est_count >= (SELECT CAST(sum(est_count) AS DOUBLE) FROM c) * CAST(0.001 AS DOUBLE)
+"""

@@ -118,3 +118,12 @@ def test_rating_quantiles_equal_exact_sql(spark, folder):
     from .support import assert_same
     root = data_path(folder)
     assert_same(K.approx_rating_quantiles_per_genre_job(spark, root), duck(root), RQ.RATING_QUANTILES_PER_GENRE)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_frequent_words_equal_exact_sql(spark, folder):
+    from tessera.plans import reviews_sql as VQ
+
+    from .support import assert_same
+    root = data_path(folder)
+    assert_same(K.approx_frequent_words_job(spark, root), duck(root), VQ.FREQUENT_WORDS_BY_SHARE)
