@@ -29,10 +29,21 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet table at ``path`` as a stream of arriving files."""
+def table_stream(
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read the Parquet table at ``path`` as a stream of arriving files.
+
+    The limits bound the size of one micro-batch (whole files are admitted, at least
+    one per batch), so a large backlog, also under an ``availableNow`` trigger, is
+    worked off in several bounded batches instead of one huge one."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(spark, path))

@@ -219,3 +219,17 @@ def test_compaction_snapshot_lets_readers_skip_old_batches(spark, scratch):
     assert_same_rows(current, want.select("movie_id", "n_ratings", "avg_rating"))
     assert tbl.compact(spark, folders.checkpoint) > upto
     assert_same_rows(tbl.read_current(spark), want.select("movie_id", "n_ratings", "avg_rating"))
+
+
+def test_byte_limit_splits_a_backlog_into_batches(spark, scratch):
+    root = data_path("odd")
+    folder = os.path.join(scratch, "arrived")
+    split_table(os.path.join(root, "order_items.parquet"), folder, 4)
+    size = max(os.path.getsize(os.path.join(folder, f)) for f in os.listdir(folder))
+    folders = J.StreamFolders(os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    stream = table_stream(spark, folder, max_bytes_per_trigger=size)
+    query, tbl = J.start_keyed(S.seller_revenue(stream), ["seller_id"], folders)
+    query.awaitTermination()
+    batches = [c for c in os.listdir(os.path.join(folders.checkpoint, "commits")) if c.isdigit()]
+    assert len(batches) >= 2
+    assert_same_rows(tbl.read_current(spark), S.seller_revenue(Tables(spark, root).order_items))
