@@ -38,7 +38,7 @@ from tessera.functions.values import (
 from tessera.operators.ranking import arg_max, global_rank
 from tessera.operators.skew import split_hot_join
 from tessera.sources.sinks import write_table
-from tessera.sources.tables import SHOP_TABLES, Tables
+from tessera.sources.tables import SHOP_TABLES, Tables, read_csv_table
 
 MONEY = "decimal(38,2)"
 
@@ -138,6 +138,17 @@ def shop_table_schemas(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
 
 
+def csv_table_schemas(spark: SparkSession, paths: dict[str, str], sep: str = ";") -> DataFrame:
+    """The same report for CSV exports with a header row: ``paths`` maps a table name
+    to its file or folder; types are those Spark infers (one sampling pass per file)."""
+    rows = [
+        (name, field.name, pos, field.dataType.simpleString())
+        for name, path in paths.items()
+        for pos, field in enumerate(read_csv_table(spark, path, sep).schema.fields, start=1)
+    ]
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string")
+
+
 def shop_totals(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """One row: order rows, distinct customers in the customer table, distinct sellers in
     the item lines.  Each count is its own one-row aggregate; the three are combined

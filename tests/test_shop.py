@@ -159,3 +159,18 @@ def test_clean_writers_replace_output(spark, scratch):
     n_bad = spark.read.parquet(quarantine).count()
     assert n_clean == S.shop_orders_clean(t.shop_orders).count()
     assert n_bad == t.shop_orders.count() - S.usable_orders(t.shop_orders).count()
+
+
+def test_csv_table_schemas_report_inferred_types(spark, scratch):
+    t = Tables(spark, data_path("odd"))
+    paths = {}
+    for name in ("products", "order_items"):
+        path = os.path.join(scratch, name)
+        df = t.read(name)
+        df.toDF(*[c.upper() for c in df.columns]).write.option("header", "true").option("sep", ";").csv(path)
+        paths[name] = path
+    got = {(r.table_name, r.column_name): r.data_type for r in S.csv_table_schemas(spark, paths).collect()}
+    assert got[("products", "product_id")] == "string"
+    assert got[("products", "product_weight_g")] == "int"
+    assert got[("order_items", "order_item_id")] == "int"
+    assert len(got) == len(t.products.columns) + len(t.order_items.columns)
