@@ -126,3 +126,10 @@ def test_plans_have_no_python_evaluation(spark):
     for name, (job, _, _) in CASES.items():
         plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_k_core_matches_recursive_sql(spark, folder):
+    from tessera.plans import ratings_sql as RQ
+    root = data_path(folder)
+    assert_same(R.ratings_k_core_job(spark, root), duck(root), RQ.RATINGS_K_CORE)
