@@ -206,9 +206,10 @@ SELECT genre,
 FROM cum GROUP BY genre
 """
 
-# Iterate to the fixed point: each step keeps pairs whose user and movie still have at
-# least 5 pairs; ``changed`` is false on the step that removed nothing.
-RATINGS_K_CORE = """
+# Iterate to the fixed point: each step keeps pairs whose user and movie still have
+# enough pairs; ``changed`` is false on the step that removed nothing.
+def k_core_sql(min_user: int, min_movie: int) -> str:
+    return f"""
 WITH RECURSIVE
 pairs AS (SELECT user_id, movie_id, count(*) AS n_rows FROM movie_ratings
           WHERE rating IS NOT NULL GROUP BY user_id, movie_id),
@@ -217,11 +218,14 @@ core(step, user_id, movie_id, changed) AS (
     UNION ALL
     SELECT step + 1, user_id, movie_id, kept < total FROM (
         SELECT *, count(*) OVER () AS total,
-               count(*) FILTER (WHERE du >= 5 AND dm >= 5) OVER () AS kept
+               count(*) FILTER (WHERE du >= {min_user} AND dm >= {min_movie}) OVER () AS kept
         FROM (SELECT *, count(*) OVER (PARTITION BY user_id) AS du,
                         count(*) OVER (PARTITION BY movie_id) AS dm
               FROM core))
-    WHERE changed AND du >= 5 AND dm >= 5
+    WHERE changed AND du >= {min_user} AND dm >= {min_movie}
 )
 SELECT c.user_id, c.movie_id, p.n_rows FROM core c JOIN pairs p USING (user_id, movie_id) WHERE NOT c.changed
 """
+
+
+RATINGS_K_CORE = k_core_sql(5, 5)

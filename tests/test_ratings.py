@@ -129,7 +129,9 @@ def test_plans_have_no_python_evaluation(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_k_core_matches_recursive_sql(spark, folder):
+@pytest.mark.parametrize("k", [5, 40, 120])
+def test_k_core_matches_recursive_sql(spark, folder, k):
     from tessera.plans import ratings_sql as RQ
     root = data_path(folder)
-    assert_same(R.ratings_k_core_job(spark, root), duck(root), RQ.RATINGS_K_CORE)
+    t = Tables(spark, root)
+    assert_same(R.ratings_k_core(t.movie_ratings, k, k), duck(root), RQ.k_core_sql(k, k))
