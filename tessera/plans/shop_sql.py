@@ -136,31 +136,23 @@ SELECT customer_trx_id, count(*) AS n_orders, CAST(avg(value) AS DOUBLE) AS avg_
 FROM j GROUP BY customer_trx_id
 """
 
+# Column names and types of the five shop tables as stored, with DuckDB's type names
+# spelled as Spark spells them.
 SHOP_TABLE_SCHEMAS = """
-SELECT table_name, column_name, position, data_type FROM (VALUES
-  ('shop_orders', 'order_id', 1, 'string'),
-  ('shop_orders', 'customer_trx_id', 2, 'string'),
-  ('shop_orders', 'order_status', 3, 'string'),
-  ('shop_orders', 'order_purchase_timestamp', 4, 'string'),
-  ('shop_orders', 'order_delivered_carrier_date', 5, 'timestamp_ntz'),
-  ('shop_customers', 'customer_trx_id', 1, 'string'),
-  ('shop_customers', 'customer_country', 2, 'string'),
-  ('shop_customers', 'customer_city', 3, 'string'),
-  ('order_items', 'order_id', 1, 'string'),
-  ('order_items', 'order_item_id', 2, 'int'),
-  ('order_items', 'product_id', 3, 'string'),
-  ('order_items', 'seller_id', 4, 'string'),
-  ('order_items', 'price', 5, 'decimal(18,2)'),
-  ('order_items', 'freight_value', 6, 'decimal(18,2)'),
-  ('order_items', 'shipping_limit_date', 7, 'timestamp_ntz'),
-  ('products', 'product_id', 1, 'string'),
-  ('products', 'product_category_name', 2, 'string'),
-  ('products', 'product_weight_g', 3, 'int'),
-  ('order_reviews', 'review_id', 1, 'string'),
-  ('order_reviews', 'order_id', 2, 'string'),
-  ('order_reviews', 'review_score', 3, 'string'),
-  ('order_reviews', 'review_creation_date', 4, 'timestamp_ntz')
-) AS t(table_name, column_name, position, data_type)
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE WHEN data_type = 'VARCHAR' THEN 'string'
+            WHEN data_type = 'INTEGER' THEN 'int'
+            WHEN data_type = 'BIGINT' THEN 'bigint'
+            WHEN data_type = 'SMALLINT' THEN 'smallint'
+            WHEN data_type = 'DOUBLE' THEN 'double'
+            WHEN data_type = 'FLOAT' THEN 'float'
+            WHEN data_type = 'BOOLEAN' THEN 'boolean'
+            WHEN data_type = 'DATE' THEN 'date'
+            WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
+            WHEN data_type = 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+            ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('shop_orders', 'shop_customers', 'order_items', 'products', 'order_reviews')
 """
 
 SHOP_ORDERS_QUARANTINE = f"""
