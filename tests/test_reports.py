@@ -33,6 +33,7 @@ def test_matches_duckdb_sql(spark, name, folder):
 
 
 def test_half_up_on_exact_mean(spark):
+    # Made-up ratings whose mean 2.25 must print as 2.3.
     ratings = spark.createDataFrame([(1, 7, 2.0, 0, "a"), (2, 7, 2.5, 0, "a")],
                                     "user_id long, movie_id long, rating double, ts long, shard string")
     movies = spark.createDataFrame([(7, "Seven (1995)", "Drama", 1)],

@@ -36,6 +36,7 @@ def test_hot_rows_are_not_shuffled(spark):
 
 
 def test_too_many_hot_keys_falls_back_to_plain_join(spark):
+    # Made-up facts: five keys with 20 rows each.
     facts = spark.createDataFrame([(u % 5, u) for u in range(100)], "user_id bigint, movie_id bigint")
     dim = spark.createDataFrame([(u, u) for u in range(5)], "user_id bigint, age bigint")
     joined = split_hot_join(facts, dim, "user_id", hot_rows=1, max_hot_keys=3)

@@ -32,6 +32,7 @@ def test_parse_records_with_a_multi_character_separator(spark):
 
 
 def test_fail_on_rejects_only_when_a_row_is_rejected(spark):
+    # Made-up movie lines.
     lines = spark.createDataFrame([(1, "1::a::b")], "line_no bigint, line string")
     ok = fail_on_rejects(parse_records(lines, MOVIE_LINE), ["movie_id", "title"], ["line_no"])
     assert ok.collect()[0].movie_id == 1
