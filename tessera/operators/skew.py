@@ -47,6 +47,9 @@ def split_hot_join(
     ``dim`` should hold few rows per key (a profile or label table), since the rows of
     the hot keys are broadcast.  ``hot_rows`` defaults to the session setting
     ``tessera.skew.hotKeyRows`` (5,000,000 rows when unset)."""
+    if facts.isStreaming:
+        # Hot keys are found with a batch job, which a stream cannot run.
+        return facts.join(dim, key, "inner")
     threshold = hot_rows if hot_rows is not None else configured_hot_rows(facts)
     found = hot_keys(facts, key, threshold).limit(max_hot_keys + 1).collect()
     if not found or len(found) > max_hot_keys:

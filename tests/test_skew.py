@@ -78,3 +78,14 @@ def test_category_review_score_unchanged_when_products_are_split(spark):
     finally:
         spark.conf.unset("tessera.skew.hotKeyRows")
     assert split == plain
+
+
+def test_streaming_facts_use_the_plain_join(spark, scratch):
+    import os
+    # Made-up facts written as one arriving file.
+    folder = os.path.join(scratch, "facts")
+    spark.createDataFrame([(1, 1), (2, 1)], "user_id bigint, movie_id bigint").write.parquet(folder)
+    stream = spark.readStream.schema("user_id bigint, movie_id bigint").parquet(folder)
+    dim = spark.createDataFrame([(1, "M"), (2, "F")], "user_id bigint, g string")
+    joined = split_hot_join(stream, dim, "user_id", hot_rows=0)
+    assert joined.isStreaming
