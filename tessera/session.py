@@ -1,17 +1,15 @@
 """Spark session construction and the shared scratch location.
 
 Jobs that cut lineage (iterative algorithms) or keep streaming state write to the
-folder the cluster names in ``spark.checkpoint.dir``.  That folder must be on a file
-system every executor can reach; a machine-local temporary folder is only used as a
-fallback when Spark runs in local mode and nothing was configured.
+folder the cluster names in ``spark.checkpoint.dir``, or below the warehouse where that
+is unset.  The folder must be on a file system every executor can reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -82,17 +80,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Reads ``spark.checkpoint.dir`` (or a directory already set on the context).  When
-    neither exists and the master is local, a private temporary folder is created and
-    registered; on a cluster the setting is required.
+    neither is set, a folder below ``spark.sql.warehouse.dir`` is used and registered:
+    the warehouse is storage that every executor can reach.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tessera-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -101,3 +97,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Cuts the lineage: a lost executor or a second use rereads the files instead of
+    repeating the work.  The columns and their types stay as they are.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
