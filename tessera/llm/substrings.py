@@ -42,15 +42,17 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def merged(rows: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Maximal intervals (row, start, end) covered by windows sorted by row and start."""
-    if not len(rows):
-        return rows, starts, starts
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (starts[1:] > starts[:-1] + width)
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(rows)) - 1
-    return rows[first], starts[first], starts[last] + width
+def merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins intervals (document number, start, end) of words that overlap or touch."""
+    if not len(docs):
+        return docs, starts, ends
+    # On one line, where every document has a stretch of its own.
+    line = docs.astype(np.int64) << 32
+    order = np.argsort(line + starts)
+    starts, reach = (line + starts)[order], np.maximum.accumulate((line + ends)[order])
+    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    starts, ends = starts[new], reach[np.append(new[1:], len(starts)) - 1]
+    return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
 
 def later_copies(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -104,7 +106,7 @@ class Chunk:
         hashes = np.concatenate(self.hashes)
         ids, texts = np.array(self.ids, np.int64), np.array(self.texts, np.int32)
         copies = later_copies(hashes, ids[doc])
-        d, a, b = merged(doc[copies], start[copies], self.width)
+        d, a, b = merged(doc[copies], start[copies], start[copies] + self.width)
         if len(d):
             yield turn % buckets, b"", ids[d].tobytes(), texts[d].tobytes(), b"", planes(a), planes(b)
         doc, start, hashes = doc[~copies], start[~copies], hashes[~copies]
@@ -122,11 +124,23 @@ class Chunk:
 
 
 WINDOWS = "bucket int, hashes binary, ids binary, texts binary, counts binary, starts binary, ends binary"
+INTERVALS = "part int, ids binary, texts binary, starts binary, ends binary"
 REPEATS = "doc_id long, text_hash int, starts binary, ends binary"
 
 
+def merged_by_row(ids: np.ndarray, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
+    """Joins intervals of rows of documents, each row known by its id and text hash."""
+    order = np.lexsort((texts, ids))
+    ids, texts = ids[order], texts[order]
+    row = np.cumsum(np.append(False, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]))) if len(ids) else order
+    heads = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(ids) else order
+    row, starts, ends = merged(row, starts[order].astype(np.int64), ends[order].astype(np.int64))
+    return ids[heads][row], texts[heads][row], starts, ends
+
+
 def repeated_intervals(docs: DataFrame, width: int, buckets: int, chunk_windows: int) -> DataFrame:
-    """Intervals of words to remove, in parts: rows (doc_id, text_hash, starts, ends)."""
+    """Intervals of words to remove, one row (doc_id, text_hash, starts, ends) per row of
+    ``docs`` that has any."""
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("bucket", pa.int32()), *((c.split()[0], pa.binary()) for c in WINDOWS.split(", ")[1:])])
@@ -167,29 +181,26 @@ def repeated_intervals(docs: DataFrame, width: int, buckets: int, chunk_windows:
         if hashes:
             ids, texts, starts = map(np.concatenate, (ids, texts, starts))
             own = np.flatnonzero(later_copies(np.concatenate(hashes), ids))
-            own = own[np.lexsort((starts[own], texts[own], ids[own]))]
             parts.append((ids[own], texts[own], starts[own], starts[own] + width))
-        ids, texts, starts, ends = map(np.concatenate, zip(*parts, *known))
-        heads = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]))) if len(ids) else []
-        edges = np.append(heads, len(ids)).astype(int)
-        # Windows of one document that touch in this bucket leave as one interval.
-        out = [(merge_intervals(starts[a:b], ends[a:b])) for a, b in zip(edges[:-1], edges[1:])]
-        return pa.table({
-            "doc_id": pa.array(ids[edges[:-1]] if len(ids) else [], pa.int64()),
-            "text_hash": pa.array(texts[edges[:-1]] if len(ids) else [], pa.int32()),
-            "starts": pa.array([a.astype("<u4").tobytes() for a, _ in out], pa.binary()),
-            "ends": pa.array([b.astype("<u4").tobytes() for _, b in out], pa.binary()),
-        })
-
-    return docs.mapInArrow(hash_windows, WINDOWS).groupBy("bucket").applyInArrow(find_repeats, REPEATS)
-
-
-def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Joins intervals that overlap or touch; in any order."""
-    order = np.argsort(starts)
-    starts, reach = starts[order], np.maximum.accumulate(ends[order])
-    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
-    return starts[new], reach[np.append(new[1:], len(starts)) - 1]
+        # Windows of one row that touch in this bucket leave as one interval.
+        ids, texts, starts, ends = merged_by_row(*map(np.concatenate, zip(*parts, *known)))
+        part = (ids.view(np.uint64) * BASE >> np.uint64(32)) % np.uint64(buckets)
+        rows = [(int(k), ids[own].tobytes(), texts[own].tobytes(), planes(starts[own]), planes(ends[own]))
+                for k in np.unique(part) for own in [np.flatnonzero(part == k)]]
+        return pa.table({c.split()[0]: pa.array([r[i] for r in rows], pa.binary() if i else pa.int32())
+                         for i, c in enumerate(INTERVALS.split(", "))})
+
+    def gather(key: tuple, table: pa.Table) -> pa.Table:
+        columns = [np.concatenate([read(v) for v in table.column(c).to_pylist()]) for c, read in (
+            ("ids", lambda v: np.frombuffer(v, np.int64)), ("texts", lambda v: np.frombuffer(v, np.int32)),
+            ("starts", from_planes), ("ends", from_planes))]
+        ids, texts, starts, ends = merged_by_row(*columns)
+        edges = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (texts[1:] != texts[:-1]), [True]]))
+        pack = lambda v: pa.array([v[a:b].astype("<u4").tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary())
+        return pa.table({"doc_id": ids[edges[:-1]], "text_hash": texts[edges[:-1]], "starts": pack(starts), "ends": pack(ends)})
+
+    repeats = docs.mapInArrow(hash_windows, WINDOWS).groupBy("bucket").applyInArrow(find_repeats, INTERVALS)
+    return repeats.groupBy("part").applyInArrow(gather, REPEATS)
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_000) -> DataFrame:
@@ -209,19 +220,18 @@ def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_
         F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
         F.hash("text").alias("text_hash"), "text")
     found = repeated_intervals(keyed, width, buckets, chunk_windows)
-    found = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("starts", "ends")).alias("parts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 out = []
-                for text, parts in zip(texts_of(part), part.column("parts").to_pylist()):
+                intervals = zip(part.column("starts").to_pylist(), part.column("ends").to_pylist())
+                for text, (starts, ends) in zip(texts_of(part), intervals):
                     words = text.encode().split()
                     n = len(words)
-                    if parts:
-                        starts, ends = (np.frombuffer(b"".join(p[k] for p in parts), "<u4") for k in ("starts", "ends"))
+                    if starts:
                         kept, last = [], 0
-                        for a, b in zip(*(x.tolist() for x in merge_intervals(starts, ends))):
+                        for a, b in zip(*(np.frombuffer(x, "<u4").tolist() for x in (starts, ends))):
                             kept += words[last:a]
                             last = b
                         words = kept + words[last:]
@@ -231,7 +241,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_
                     [part.column("doc_id"), part.column("text"), *map(pa.array, counts), pa.array([o[2] for o in out], pa.string())],
                     ["doc_id", "text", "n_words", "n_removed", "kept"])
 
-    cleaned = keyed.join(found, ["doc_id", "text_hash"], "left").select("doc_id", "text", "parts").mapInArrow(
+    cleaned = keyed.join(found, ["doc_id", "text_hash"], "left").drop("text_hash").mapInArrow(
         remove, "doc_id long, text string, n_words long, n_removed long, kept string")
     return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(int(NO_ID))))
 
