@@ -28,3 +28,9 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = 2 << 2
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a batch; a missing text counts as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]
+
+
+def text_lists(texts: pa.Array, limit: int = 2 << 20) -> Iterator[list[str]]:
+    """The texts of a column as lists of at most ``limit`` bytes each, one text at least."""
+    for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), limit=limit):
+        yield texts_of(part)

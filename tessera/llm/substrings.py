@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import text_slices, texts_of
+from tessera.llm.batches import text_lists, text_slices, texts_of
 from tessera.llm.words import fingerprints
 from tessera.sources.tables import read_table
 
@@ -204,49 +204,44 @@ def repeated_intervals(docs: DataFrame, width: int, buckets: int, chunk_windows:
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_000) -> DataFrame:
-    """(doc_id, text, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text).
+    """(document, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text).
 
-    Words are what stands between ASCII white space.  A word is removed if a window of
-    ``width`` words that covers it also starts in a document with a smaller id; ``kept``
-    is the other words, joined by single spaces.  Windows are compared on the given
-    texts, so the order of removal is irrelevant.  A missing or empty text has no words.
-    Rows that share an id never remove words from each other; rows without an id come
-    after all others.  Other columns are ignored.
+    ``document`` is the row with all its columns.  Words are what stands between ASCII
+    white space.  A word is removed if a window of ``width`` words that covers it also
+    starts in a document with a smaller id; ``kept`` is the other words, joined by single
+    spaces.  Windows are compared on the given texts, so the order of removal is
+    irrelevant.  A missing or empty text has no words.  Rows that share an id never remove
+    words from each other; rows without an id come after all others.
 
     The hash of a window has 64 bits.  ``chunk_windows`` bounds the memory of a task.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"),
-        F.hash("text").alias("text_hash"), "text")
-    found = repeated_intervals(keyed, width, buckets, chunk_windows)
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                out = []
-                intervals = zip(part.column("starts").to_pylist(), part.column("ends").to_pylist())
-                for text, (starts, ends) in zip(texts_of(part), intervals):
-                    words = text.encode().split()
-                    n = len(words)
-                    if starts:
-                        kept, last = [], 0
-                        for a, b in zip(*(np.frombuffer(x, "<u4").tolist() for x in (starts, ends))):
-                            kept += words[last:a]
-                            last = b
-                        words = kept + words[last:]
-                    out.append((n, n - len(words), b" ".join(words).decode()))
-                counts = np.array([o[:2] for o in out], np.int64).T
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text"), *map(pa.array, counts), pa.array([o[2] for o in out], pa.string())],
-                    ["doc_id", "text", "n_words", "n_removed", "kept"])
-
-    cleaned = keyed.join(found, ["doc_id", "text_hash"], "left").drop("text_hash").mapInArrow(
-        remove, "doc_id long, text string, n_words long, n_removed long, kept string")
-    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(int(NO_ID))))
+    keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"), F.hash("text").alias("text_hash")]
+    found = repeated_intervals(docs.select(*keys, "text"), width, buckets, chunk_windows)
+
+    @F.arrow_udf("n_words long, n_removed long, kept string")
+    def remove(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        out, intervals = [], zip(starts.to_pylist(), ends.to_pylist())
+        for part in text_lists(texts):
+            for text, (first, last) in zip(part, intervals):
+                words = text.encode().split()
+                n = len(words)
+                if first:
+                    rest, at = [], 0
+                    for a, b in zip(*(np.frombuffer(x, "<u4").tolist() for x in (first, last))):
+                        rest += words[at:a]
+                        at = b
+                    words = rest + words[at:]
+                out.append((n, n - len(words), b" ".join(words).decode()))
+        columns = [pa.array([o[i] for o in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+        return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept"])
+
+    keyed = docs.select(*keys, F.struct(*(docs[c] for c in docs.columns)).alias("document"))
+    joined = keyed.join(found, ["doc_id", "text_hash"], "left")
+    return joined.select("document", remove("document.text", "starts", "ends").alias("result")).select("document", "result.*")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document, how many repeat an earlier document, and a digest of the rest."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("document.doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import text_slices, texts_of
+from tessera.llm.batches import text_lists
 from tessera.sources.tables import read_table
 
 #: Names of groups, one kind per line; a name is swapped for the next one of its kind.
@@ -104,43 +104,38 @@ def fit(texts: list[set[str]], labels: np.ndarray, terms=IDENTITY_TERMS, penalty
     return {w: float(v) for w, v in zip(vocabulary, learned) if v}, float(bias)
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, sample: int = 20_000, threshold: float = 0.3) -> DataFrame:
-    """(doc_id, score, predicted) for every row of ``docs`` (doc_id, text).
+def toxicity_scorer(labelled: DataFrame, sample: int = 20_000) -> Callable[[str], Column]:
+    """Learns from ``labelled`` (text, toxic) and returns a function that scores a text column.
 
-    The model learns from about ``sample`` rows of ``labelled`` (text, toxic) at most,
-    picked by a hash of their texts; rows without a text or a label of 0 or 1 are left
-    out.  ``score`` lies between 0 and 1, ``predicted`` is 1 from ``threshold``
-    on.  A missing or empty text gets the score of a text without known words.
-    Repeated rows are scored each; other columns are ignored.
+    The model learns from about ``sample`` rows at most, picked by a hash of their texts;
+    rows without a text or a label of 0 or 1 are left out.  Scores lie between 0 and 1,
+    higher for texts that are likelier toxic.  A missing or empty text gets the score of a
+    text without known words.
     """
-    spark = docs.sparkSession
     usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample / max(1, usable.count()))
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                words = [sorted(words_of(text)) for text in texts_of(part)]
-                yield pa.RecordBatch.from_arrays([pa.array([" ".join(w) for w in words], pa.string()), part.column("toxic")], ["words", "toxic"])
+    @F.arrow_udf("string")
+    def distinct_words(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(sorted(words_of(t))) for part in text_lists(texts) for t in part], pa.string())
 
-    rows = usable.where(hashed & F.col("text").isNotNull()).mapInArrow(read, "words string, toxic int").toArrow()
+    rows = usable.where(hashed & F.col("text").isNotNull()).select(distinct_words("text").alias("words"), "toxic").toArrow()
     texts = [set(w.split()) for w in rows.column("words").to_pylist()]
     weights, bias = fit(texts, np.array(rows.column("toxic").to_pylist(), np.int64))
-    model = spark.sparkContext.broadcast(weights)
+    model = labelled.sparkSession.sparkContext.broadcast(weights)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.value
-        for batch in batches:
-            for part in text_slices(batch):
-                sums = [sum(map(weights.__getitem__, sorted(weights.keys() & words_of(text)))) for text in texts_of(part)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sigmoid(np.array(sums, float) + bias))], ["doc_id", "score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        known = model.value
+        sums = [sum(map(known.__getitem__, sorted(known.keys() & words_of(t)))) for part in text_lists(texts) for t in part]
+        return pa.array(sigmoid(np.array(sums, float) + bias))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return score
 
 
+THRESHOLD = 0.3  # a text counts as toxic from this score on
+
 #: Documents that never serve as examples.
 HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 
@@ -154,5 +149,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, and whether it was held out from training."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scores = toxicity_scores(docs, labelled_texts(docs, labels))
-    return scores.select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", "predicted")
+    score = toxicity_scorer(labelled_texts(docs, labels))
+    scored = docs.select("doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
