@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import text_lists
+from tessera.session import stored
 from tessera.sources.tables import read_table
 
 #: Names of groups, one kind per line; a name is swapped for the next one of its kind.
@@ -38,12 +39,12 @@ def words_of(text: str) -> set[str]:
 
 
 class Examples:
-    """Labelled texts as lists of feature numbers, laid end to end."""
+    """Texts as lists of feature numbers, laid end to end."""
 
-    def __init__(self, rows: list[list[int]]):
-        self.flat = np.concatenate([np.array(r, np.int64) for r in rows]) if rows else np.empty(0, np.int64)
-        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    def __init__(self, rows: pa.ListArray):
         self.count = len(rows)
+        self.flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        self.row = np.repeat(np.arange(self.count), rows.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
 
     def sums(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.flat], self.count)
@@ -56,74 +57,78 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit(texts: list[set[str]], labels: np.ndarray, terms=IDENTITY_TERMS, penalty: float = 5.0,
-        least_documents: int = 5, steps: int = 300) -> tuple[dict[str, float], float]:
-    """Word weights and the bias of a logistic model of ``labels`` (0 or 1).
+def fit(rows: Examples, labels: np.ndarray, given: Examples, swapped: Examples, scale: np.ndarray,
+        penalty: float = 5.0, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Weights of the features and bias of a logistic model of ``labels`` (0 or 1).
 
-    Features are words in at least ``least_documents`` texts, scaled by how unevenly the
-    two labels share them.  ``penalty`` weighs the squared change of score under swaps of
-    identity terms.
+    ``given`` and ``swapped`` are the same texts before and after a swap of identity terms;
+    ``penalty`` weighs the squared change of score between them.  ``scale`` says how
+    strongly each feature may act.
     """
-    swaps = {term: group[(i + 1) % len(group)] for group in terms for i, term in enumerate(group)}
-    counts: dict[str, list[int]] = {}
-    for words, label in zip(texts, labels.tolist(), strict=True):
-        for word in words:
-            counts.setdefault(word, [0, 0])[label] += 1
-    positive = int(labels.sum())
-    if not 0 < positive < len(labels):
-        # One label only: its smoothed share is all there is to learn.
-        share = (positive + 1) / (len(labels) + 2)
-        return {}, math.log(share / (1 - share))
-    vocabulary = sorted(w for w, (a, b) in counts.items() if a + b >= least_documents or w in swaps)
-    number = {w: i for i, w in enumerate(vocabulary)}
-    a, b = np.array([counts[w] for w in vocabulary] or np.empty((0, 2)), float).T
-    prior = positive / len(labels)
-    scale = np.abs(np.log((b + 10 * prior) / positive) - np.log((a + 10 * (1 - prior)) / (len(labels) - positive)))
-
-    swapped = [i for i, words in enumerate(texts) if not words.isdisjoint(swaps)]
-    ids = lambda words: [number[w] for w in words if w in number]
-    rows = Examples([ids(words) for words in texts])
-    given = Examples([ids(texts[i]) for i in swapped])
-    other = Examples([ids({swaps.get(w, w) for w in texts[i]}) for i in swapped])
-
-    weights, bias = np.zeros(len(vocabulary)), math.log(prior / (1 - prior))
-    mean, spread = np.zeros(len(vocabulary) + 1), np.zeros(len(vocabulary) + 1)
+    prior = (labels.sum() + 1) / (len(labels) + 2)
+    weights, bias = np.zeros(len(scale)), math.log(prior / (1 - prior))
+    mean, spread = np.zeros(len(scale) + 1), np.zeros(len(scale) + 1)
     for step in range(1, steps + 1):  # Adam on the whole sample
         own = scale * weights
-        errors = (sigmoid(rows.sums(own) + bias) - labels) / rows.count
-        slope = rows.gradient(errors, len(weights))
-        if swapped:
-            p, q = (sigmoid(e.sums(own) + bias) for e in (given, other))
+        errors = (sigmoid(rows.sums(own) + bias) - labels) / max(1, rows.count)
+        slope = rows.gradient(errors, len(scale))
+        if given.count:
+            p, q = (sigmoid(e.sums(own) + bias) for e in (given, swapped))
             change = 2 * penalty * (p - q) / given.count
-            slope += given.gradient(change * p * (1 - p), len(weights)) - other.gradient(change * q * (1 - q), len(weights))
+            slope += given.gradient(change * p * (1 - p), len(scale)) - swapped.gradient(change * q * (1 - q), len(scale))
         slope = np.append(scale * slope + 1e-3 * weights, errors.sum())
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]
-    learned = scale * weights
-    return {w: float(v) for w, v in zip(vocabulary, learned) if v}, float(bias)
+    return scale * weights, float(bias)
 
 
-def toxicity_scorer(labelled: DataFrame, sample: int = 20_000) -> Callable[[str], Column]:
+def toxicity_scorer(labelled: DataFrame, sample: int = 20_000, features: int = 30_000, terms=IDENTITY_TERMS) -> Callable[[str], Column]:
     """Learns from ``labelled`` (text, toxic) and returns a function that scores a text column.
 
     The model learns from about ``sample`` rows at most, picked by a hash of their texts;
-    rows without a text or a label of 0 or 1 are left out.  Scores lie between 0 and 1,
-    higher for texts that are likelier toxic.  A missing or empty text gets the score of a
-    text without known words.
+    rows without a text or a label of 0 or 1 are left out.  It weighs at most ``features``
+    words, those of at least five texts that the two labels share most unevenly.  Scores
+    lie between 0 and 1, higher for texts that are likelier toxic.  A missing or empty text
+    gets the score of a text without known words.
     """
     usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample / max(1, usable.count()))
     hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share)
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([" ".join(sorted(words_of(t))) for part in text_lists(texts) for t in part], pa.string())
+        return pa.array([sorted(words_of(t)) for part in text_lists(texts) for t in part], pa.list_(pa.string()))
+
+    examples = stored(usable.where(hashed & F.col("text").isNotNull()).select(distinct_words("text").alias("words"), "toxic"), "toxicity-examples")
+    total, positive = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    a, b = F.col("n") - F.col("p"), F.col("p")
+    prior = positive / max(1, total)
+    uneven = F.abs(F.log((b + 10 * prior + 1e-9) / (positive + 1)) - F.log((a + 10 * (1 - prior) + 1e-9) / (total - positive + 1)))
+    words = (examples.select(F.explode("words").alias("word"), "toxic").groupBy("word")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("p")).where("n >= 5").select("word", uneven.alias("scale")))
+    chosen = words.orderBy(F.desc("scale"), "word").limit(features).toArrow()
+    vocabulary = chosen.column("word").to_pylist()
+    spark = labelled.sparkSession
+    numbers = spark.sparkContext.broadcast({w: i for i, w in enumerate(vocabulary)})
+    swaps = {term: group[(i + 1) % len(group)] for group in terms for i, term in enumerate(group)}
 
-    rows = usable.where(hashed & F.col("text").isNotNull()).select(distinct_words("text").alias("words"), "toxic").toArrow()
-    texts = [set(w.split()) for w in rows.column("words").to_pylist()]
-    weights, bias = fit(texts, np.array(rows.column("toxic").to_pylist(), np.int64))
-    model = labelled.sparkSession.sparkContext.broadcast(weights)
+    @F.arrow_udf("own array<int>, swapped array<int>")
+    def numbered(rows: pa.Array) -> pa.Array:
+        known, own, other = numbers.value, [], []
+        for words in rows.to_pylist():
+            own.append([known[w] for w in words if w in known])
+            new = {swaps.get(w, w) for w in words}
+            other.append(None if new == set(words) else sorted(known[w] for w in new if w in known))
+        kind = pa.list_(pa.int32())
+        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(other, kind)], ["own", "swapped"])
+
+    rows = examples.select(numbered("words").alias("x"), "toxic").select("x.own", "x.swapped", "toxic").toArrow().combine_chunks()
+    own, other = (rows.column(c).combine_chunks() for c in ("own", "swapped"))
+    changed = other.is_valid()
+    weights, bias = fit(Examples(own), rows.column("toxic").to_numpy(), Examples(own.filter(changed)), Examples(other.filter(changed)),
+                        chosen.column("scale").to_numpy())
+    model = spark.sparkContext.broadcast(dict(zip(vocabulary, weights.tolist(), strict=True)))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
