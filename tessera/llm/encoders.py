@@ -22,7 +22,7 @@ class ChunkCache(dict):
     one value for each.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list], fixed: dict | None = None, limit: int = 500_000):
+    def __init__(self, compute: Callable[[list[str]], list], fixed: dict | None = None, limit: int = 250_000):
         self.compute, self.fixed, self.limit = compute, fixed or {}, limit
         super().__init__(self.fixed)
 

@@ -88,7 +88,7 @@ class PieceCodec:
         return text.removeprefix(" ")
 
 
-def encode_and_decode(docs: DataFrame, model: str, remembered: int = 500_000) -> DataFrame:
+def encode_and_decode(docs: DataFrame, model: str, remembered: int = 250_000) -> DataFrame:
     """(doc_id, ids, decoded) for every row of ``docs`` (doc_id, text).
 
     ``ids`` are those of the sentencepiece library for the whole text without begin or

@@ -58,7 +58,7 @@ def frequent_chunks(docs: DataFrame, path: str, keep: int) -> list[str]:
     return list(most_common(merged, keep))
 
 
-def token_counts(docs: DataFrame, tokenizer: str, frequent: int = 30_000, remembered: int = 500_000) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer: str, frequent: int = 30_000, remembered: int = 250_000) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every row of ``docs`` (doc_id, text).
 
     ``tokenizer`` is a file that every worker can open.  A missing or empty text has 0

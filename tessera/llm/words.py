@@ -6,7 +6,7 @@ from hashlib import blake2b
 
 import numpy as np
 
-REMEMBERED = 700_000
+REMEMBERED = 250_000
 
 
 class Fingerprints(dict):
