@@ -15,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import text_slices, texts_of
@@ -60,6 +60,25 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return ((32 - exponent) << MANTISSA | (behind >> np.uint64(32 - MANTISSA)).astype(np.int64)).astype("<u2")
 
 
+def low_bits(registers: np.ndarray) -> np.ndarray:
+    """The last four bits of every register, as 64-bit numbers."""
+    bits = registers.astype("<u2").view(np.uint8)[::2] & 15
+    return (bits[::2] | bits[1::2] << 4).view("<i8")
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two arrays of ``low_bits`` are close enough for sets at that similarity.
+
+    Of the bits of two different registers, half agree by chance.  The limit lies five
+    standard deviations above the number of bits expected to differ.
+    """
+    similarity = percent / 100
+    different = REGISTERS * (1 - similarity)
+    limit = 2 * different + 5 * (4 * different * similarity + different) ** 0.5
+    words = range(REGISTERS // 16)
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words), F.lit(0)) <= int(limit)
+
+
 def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """Jaccard similarity of pairs from their registers (one row each) and set sizes.
 
@@ -73,19 +92,23 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, digest, registers) of every row; equal sets have equal digests."""
+    """(doc_id, text_hash, n_shingles, digest, registers, bits) of every row; equal sets have
+    equal digests."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 sets = [shingle_set(text, width) for text in texts_of(part)]
+                signs = [registers(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text_hash"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                    ["doc_id", "text_hash", "n_shingles", "digest", "registers"])
+                     pa.array([r if r is None else r.tobytes() for r in signs], pa.binary()),
+                     pa.array([r if r is None else low_bits(r) for r in signs], pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "digest", "registers", "bits"])
 
-    return docs.mapInArrow(sign, "doc_id long, text_hash long, n_shingles long, digest binary, registers binary")
+    return docs.mapInArrow(
+        sign, "doc_id long, text_hash long, n_shingles long, digest binary, registers binary, bits array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -128,16 +151,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     Equal sets are one node, so copies cost nothing further.  Within a band, members are
     not paired with each other but with a pivot, the member that shares most bands with
-    others.  Only where a band still spans several groups, more pivots follow, eight
+    others.  Only where a band still spans several groups, more pivots follow, sixteen
     times as many each round, until every pair of different groups has been compared.
+    Pairs whose registers rule out a link do not leave the join.
     """
     percent = round(100 * similarity)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     signed = stored(signatures(source, width), "signatures")
     nodes = (signed.where("doc_id is not null and n_shingles > 0").groupBy("digest")
              .agg(F.min(F.struct("doc_id", "text_hash")).alias("node"), F.first("n_shingles").alias("size"),
-                  F.first("registers").alias("registers"))
-             .select("digest", "node.*", "size", "registers"))
+                  F.first("registers").alias("registers"), F.first("bits").alias("bits"))
+             .select("digest", "node.*", "size", "registers", "bits"))
     nodes = stored(nodes.withColumnRenamed("doc_id", "node"), "distinct-sets")
 
     keys = [F.xxhash64(F.lit(i), F.substring("registers", 2 * i + 1, 2 * BAND)) for i in range(0, REGISTERS, BAND)]
@@ -145,7 +169,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(bands.join(shared, "band"), "bands")
     weights = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    members = stored(members.join(weights, "node"), "weighted-bands")
+    members = stored(members.join(weights, "node").join(nodes.select("node", "bits"), "node"), "weighted-bands")
     candidates = nodes.join(weights, "node").select("node", "text_hash", "size", "registers")
     texts = source.join(candidates.select(F.col("node").alias("doc_id"), "text_hash", "size", "registers"), ["doc_id", "text_hash"])
     sets = stored(texts.select("doc_id", "size", "registers", "text").dropDuplicates(["doc_id", "size", "registers"]), "candidates")
@@ -160,20 +184,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
             grouped = grouped.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
             split = grouped.groupBy("band").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x <> y")
             grouped = stored(grouped.join(split.select("band"), "band"), "open-bands")
-        chosen = grouped.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots)
-        chosen = chosen.where(F.col("rank") > done).select("band", F.col("node").alias("a"), F.col("group").alias("own"))
-        pairs = grouped.join(chosen, "band").where("group <> own").select("a", F.col("node").alias("b")).distinct()
-        if pairs.isEmpty():
+        if grouped.isEmpty():
             break
-        links.append(stored(confirmed(pairs, sets, width, percent), "links"))
-        groups = connected_components(reduce(DataFrame.unionByName, links)).toDF("node", "group")
-        done, pivots = pivots, 8 * pivots
+        chosen = grouped.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= pivots).where(F.col("rank") > done)
+        chosen = chosen.select("band", F.col("node").alias("a"), F.col("group").alias("own"), F.col("bits").alias("own_bits"))
+        pairs = grouped.join(chosen, "band").where((F.col("group") != F.col("own")) & may_link("bits", "own_bits", percent))
+        pairs = stored(pairs.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct(), "pairs")
+        if not pairs.isEmpty():
+            links.append(stored(confirmed(pairs, sets, width, percent), "links"))
+            groups = connected_components(reduce(DataFrame.unionByName, links)).toDF("node", "group")
+        done, pivots = pivots, 16 * pivots
 
     found = nodes.select("digest", "node")
     found = found.join(groups, "node", "left") if groups is not None else found.withColumn("group", F.col("node"))
     found = found.select("digest", F.coalesce("group", "node").alias("component_id"))
     alone = F.coalesce("component_id", "doc_id")
-    return signed.drop("registers", "text_hash").join(found, "digest", "left").select(
+    return signed.drop("registers", "text_hash", "bits").join(found, "digest", "left").select(
         "doc_id", "n_shingles", alone.alias("component_id"),
         F.coalesce(F.col("doc_id") == alone, alone.isNull()).alias("kept"))
 
