@@ -4,7 +4,8 @@
     python -m tessera shop.category_revenue_job --data /warehouse --out /reports/c7 --format csv
 
 The job is named by its module under ``tessera.plans`` or ``tessera.streaming`` and
-its ``*_job`` function; it receives the session and the data folder.
+its ``*_job`` function; it receives the session and the data folder.  Unless
+``spark.sql.shuffle.partitions`` is set, partitions follow the size of that folder.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import argparse
 import importlib
 
-from tessera.session import build_session
+from pyspark.sql import SparkSession
+
+from tessera.session import build_session, scale_settings
 
 PACKAGES = ("tessera.plans", "tessera.streaming")
 
@@ -31,6 +34,12 @@ def resolve(name: str):
     raise SystemExit(f"{name}: no such job")
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files below a folder of any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tessera", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module.function, e.g. reviews.top_positive_words_job")
@@ -41,6 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(f"tessera {args.job}", master=args.master)
+    if not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        for key, value in scale_settings(folder_bytes(spark, args.data), spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(key, value)
     result = job(spark, args.data)
     writer = result.write.mode("errorifexists").format(args.format)
     if args.format == "csv":

@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Digits only, at least one: the accepted form of a review score.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 # Purchase times are written 'yyyy-MM-dd HH:mm'; the groups are the calendar parts.
-MINUTE_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+MINUTE_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 
 # Age bands of the wide per-movie report: upper bounds are inclusive.
 AGE_BANDS_4 = ((18, "0-18"), (35, "18-35"), (50, "35-50"))
@@ -114,7 +114,7 @@ def exact_mean_text(total: Column | str, count: Column | str, decimals: int) ->
     on the exact quotient (decimal arithmetic, not the double mean).  Null when the
     count is zero or null, so a caller can substitute its own placeholder."""
     t = _col(total).cast("decimal(24,6)")
-    n = _col(count).cast("decimal(12,0)")
+    n = _col(count).cast("decimal(20,0)")
     rounded = F.round(t / n, decimals).cast(f"decimal(20,{decimals})")
     return F.when(_col(count) > 0, rounded.cast("string"))
 

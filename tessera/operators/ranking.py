@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored
+
 
 def top_k_per_group(
     df: DataFrame,
@@ -45,12 +47,12 @@ def global_rank(
 
     Range partitioning sends equal sort keys to the same partition, so a partition's
     local rank plus the number of rows in all earlier partitions is the global rank.
-    Only one row per partition (its size) is broadcast, a bound fixed by
-    ``num_partitions``.
+    The rows are stored with their partition's number: boundaries are sampled, and a
+    second range partitioning could draw them elsewhere.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "ranked")
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_pid",
@@ -60,7 +62,7 @@ def global_rank(
         ).alias("_offset"),
     )
     local = ranged.withColumn("_local", F.rank().over(Window.partitionBy("_pid").orderBy(*order)))
-    ranked = local.join(F.broadcast(offsets), "_pid")
+    ranked = local.join(offsets, "_pid")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_pid", "_offset", "_local"
     )

@@ -32,7 +32,6 @@ from tessera.operators.aggregates import merge_totals, partial_totals, pivot_tot
 from tessera.operators.dedup import latest_per_key, preferred_per_key
 from tessera.operators.graph import k_core
 from tessera.operators.ranking import arg_max, top_k_per_group
-from tessera.operators.skew import split_hot_join
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import Tables
 
@@ -254,7 +253,7 @@ def movie_gender_totals(ratings: DataFrame, viewers: DataFrame, movies: DataFram
         .select("user_id", F.upper(F.trim("gender")).alias("g"))
         .where(F.col("g").isin("M", "F"))
     )
-    joined = split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), genders, "user_id")
+    joined = rated(ratings).select("user_id", "movie_id", "rating").join(genders, "user_id")
     per_movie = pivot_totals(joined, "movie_id", F.col("g"), (("M", "male"), ("F", "female")), "rating")
     titles = movie_listings(movies).select("movie_id", "title")
     return per_movie.join(titles, "movie_id", "left").withColumn(
@@ -282,7 +281,7 @@ def movie_gender_long(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Mean rating per observed (movie, gender as written); every listing of a user
     pairs with each of its ratings."""
     genders = viewers.select("user_id", "gender")
-    joined = split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), genders, "user_id")
+    joined = rated(ratings).select("user_id", "movie_id", "rating").join(genders, "user_id")
     return joined.groupBy("movie_id", "gender").agg(F.avg("rating").alias("avg_rating"))
 
 
@@ -293,7 +292,7 @@ def movie_age_totals(ratings: DataFrame, viewers: DataFrame, movies: DataFrame)
     """movie_id, title and per-band total/count (four bands), keeping listed movies
     without ratings (full outer match)."""
     bands = preferred_viewers(viewers).select("user_id", age_band_4("age").alias("band"))
-    joined = split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), bands, "user_id")
+    joined = rated(ratings).select("user_id", "movie_id", "rating").join(bands, "user_id")
     per_movie = pivot_totals(joined, "movie_id", F.col("band"), AGE_WIDE_COLUMNS, "rating")
     titles = movie_listings(movies).select("movie_id", "title")
     return per_movie.join(titles, "movie_id", "full").withColumn("title", F.coalesce("title", F.lit(UNKNOWN)))
@@ -314,7 +313,7 @@ def movie_age_long(ratings: DataFrame, viewers: DataFrame) -> DataFrame:
     """Mean rating per observed (movie, six-band age group); every listing of a user
     pairs with each of its ratings; null ages are dropped."""
     groups = viewers.where(F.col("age").isNotNull()).select("user_id", age_band_6("age").alias("age_group"))
-    joined = split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), groups, "user_id")
+    joined = rated(ratings).select("user_id", "movie_id", "rating").join(groups, "user_id")
     return joined.groupBy("movie_id", "age_group").agg(F.avg("rating").alias("avg_rating"))
 
 
@@ -356,7 +355,7 @@ def age_band_genre_ratings(ratings: DataFrame, viewers: DataFrame, movies: DataF
         .select("user_id", age_band_6("age").alias("age_group"))
     )
     per_movie_group = (
-        split_hot_join(rated(ratings).select("user_id", "movie_id", "rating"), groups, "user_id")
+        rated(ratings).select("user_id", "movie_id", "rating").join(groups, "user_id")
         .groupBy("movie_id", "age_group")
         .agg(F.sum("rating").alias("total"), F.count("rating").alias("n"))
     )

@@ -363,11 +363,11 @@ def frequent_words_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    return reviews_by_category(Tables(spark, root).hotel_reviews)
+    return reviews_by_category(Tables(spark, root).hotel_reviews).orderBy(F.desc("total_comments"), "category")
 
 
 def reviews_by_aspect_job(spark: SparkSession, root: str) -> DataFrame:
-    return reviews_by_aspect(Tables(spark, root).hotel_reviews)
+    return reviews_by_aspect(Tables(spark, root).hotel_reviews).orderBy(F.desc("total_comments"), "aspect")
 
 
 def top_negative_aspect_job(spark: SparkSession, root: str) -> DataFrame:

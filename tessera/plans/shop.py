@@ -36,7 +36,6 @@ from tessera.functions.values import (
     revenue,
 )
 from tessera.operators.ranking import arg_max, global_rank
-from tessera.operators.skew import split_hot_join
 from tessera.sources.sinks import write_table
 from tessera.sources.tables import SHOP_TABLES, Tables, read_csv_table
 
@@ -101,12 +100,10 @@ def order_reviews_clean(reviews: DataFrame, valid_range: tuple[int, int] | None
 
 def score_problem(text, valid_range: tuple[int, int] | None = None) -> F.Column:
     """Why a review score is unusable: 'missing' (null), 'not_digits' or
-    'out_of_range' (outside ``valid_range``); null when usable."""
+    'out_of_range' (outside ``valid_range``, or too large for an int); null when usable."""
     t = F.col(text) if isinstance(text, str) else text
     reason = F.when(t.isNull(), F.lit("missing")).when(~t.rlike(DIGITS_PATTERN), F.lit("not_digits"))
-    if valid_range is not None:
-        reason = reason.when(parse_digits(t, valid_range).isNull(), F.lit("out_of_range"))
-    return reason
+    return reason.when(parse_digits(t, valid_range).isNull(), F.lit("out_of_range"))
 
 
 def order_reviews_quarantine(reviews: DataFrame, valid_range: tuple[int, int] | None = None) -> DataFrame:
@@ -194,7 +191,10 @@ def orders_by_status_month(orders: DataFrame) -> DataFrame:
 
 def review_score_mean(reviews: DataFrame, valid_range: tuple[int, int] | None = None) -> DataFrame:
     """Mean of the all-digit scores (optionally within ``valid_range``); null if none."""
-    return reviews.agg(F.avg(parse_digits("review_score", valid_range)).alias("avg_review_score"))
+    score = parse_digits("review_score", valid_range)
+    if valid_range is None:  # a double holds scores of any length
+        score = F.when(F.col("review_score").rlike(DIGITS_PATTERN), F.col("review_score").try_cast("double"))
+    return reviews.agg(F.avg(score).alias("avg_review_score"))
 
 
 def review_score_distribution(reviews: DataFrame, valid_range: tuple[int, int] | None = None) -> DataFrame:
@@ -221,13 +221,11 @@ def category_review_score(
 
     Instead of materialising the combinations, each side is reduced per order (lines
     per category, order rows, score sum and count) and the combination counts are
-    multiplied, which gives the same mean.  Best-selling products appear in a large
-    share of the item lines, so their lines meet the product table through a broadcast
-    of just those products (``split_hot_join``).
+    multiplied, which gives the same mean.
     """
     categories = products.select("product_id", "product_category_name")
     lines = (
-        split_hot_join(items.select("order_id", "product_id"), categories, "product_id")
+        items.select("order_id", "product_id").join(categories, "product_id")
         .groupBy("order_id", "product_category_name")
         .agg(F.count(F.lit(1)).alias("i_n"))
     )
@@ -334,11 +332,8 @@ def country_revenue(items: DataFrame, orders: DataFrame, customers: DataFrame) -
     """Revenue and distinct orders per customer country over (line, order row, customer
     row) combinations."""
     per_order = items.groupBy("order_id").agg(F.sum(revenue()).alias("rev"))
-    order_country = split_hot_join(
-        orders.select("order_id", "customer_trx_id"),
-        customers.select("customer_trx_id", "customer_country"),
-        "customer_trx_id",
-    )
+    order_country = orders.select("order_id", "customer_trx_id").join(
+        customers.select("customer_trx_id", "customer_country"), "customer_trx_id")
     joined = order_country.join(per_order, "order_id")
     return joined.groupBy("customer_country").agg(
         _money_sum("rev").alias("total_sales"), F.countDistinct("order_id").alias("n_orders")
@@ -476,11 +471,11 @@ def shop_totals_job(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return orders_by_country(t.shop_orders, t.shop_customers)
+    return orders_by_country(t.shop_orders, t.shop_customers).orderBy(F.desc("number_of_orders"), "customer_country")
 
 
 def orders_by_month_job(spark: SparkSession, root: str) -> DataFrame:
-    return orders_by_month(Tables(spark, root).shop_orders)
+    return orders_by_month(Tables(spark, root).shop_orders).orderBy("year", F.desc("month"))
 
 
 def orders_by_status_month_job(spark: SparkSession, root: str) -> DataFrame:
@@ -516,7 +511,7 @@ def category_review_score_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seller_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return seller_revenue(Tables(spark, root).order_items)
+    return seller_revenue(Tables(spark, root).order_items).orderBy(F.desc_nulls_last("total_sales"), "seller_id")
 
 
 def seller_order_count_job(spark: SparkSession, root: str) -> DataFrame:

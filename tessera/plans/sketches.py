@@ -16,26 +16,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.skew import split_hot_join
 from tessera.plans import ratings as R
 from tessera.plans import reviews as V
 from tessera.plans import shop as S
 from tessera.sources.tables import Tables
 
-HLL_RSD = 0.01
+# Up to 2**14 registers per group (under 1% standard error); small groups stay small.
+SKETCH_LG_SIZE = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
     """Estimated distinct users per movie over non-null ratings (repeats never change it)."""
-    return R.rated(ratings).groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
+    return R.rated(ratings).groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)).alias("est_users"))
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = HLL_RSD) -> DataFrame:
+def approx_distinct_customers_by_month(orders: DataFrame, lg_size: int = SKETCH_LG_SIZE) -> DataFrame:
     """Estimated distinct ordering customers per purchase (year, month)."""
     ts = F.col("purchase_ts")
     return S.usable_orders(orders).groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
-        F.approx_count_distinct("customer_trx_id", rsd).alias("est_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_trx_id", lg_size)).alias("est_customers")
     )
 
 
@@ -76,11 +76,8 @@ def approx_order_value_quantiles(
     """
     values = S.order_values(items)
     countries = (
-        split_hot_join(
-            orders.select("order_id", "customer_trx_id"),
-            customers.select("customer_trx_id", "customer_country"),
-            "customer_trx_id",
-        )
+        orders.select("order_id", "customer_trx_id")
+        .join(customers.select("customer_trx_id", "customer_country"), "customer_trx_id")
         .select("order_id", "customer_country")
         .distinct()
     )

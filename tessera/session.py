@@ -33,7 +33,6 @@ def scale_settings(
     input_bytes: int,
     total_cores: int,
     partition_bytes: int = 256 * MIB,
-    max_partitions: int = 200_000,
 ) -> dict[str, str]:
     """Settings that keep every task's input near ``partition_bytes`` at a given size.
 
@@ -45,7 +44,7 @@ def scale_settings(
     user) from landing in one task.
     """
     wanted = -(-input_bytes // partition_bytes)
-    partitions = max(2 * total_cores, min(max_partitions, wanted))
+    partitions = max(2 * total_cores, wanted)
     size = f"{partition_bytes // MIB}m"
     return {
         "spark.sql.shuffle.partitions": str(partitions),

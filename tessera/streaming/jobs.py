@@ -41,8 +41,6 @@ from tessera.streaming.sources import table_stream
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts", "shard")
 DEFAULT_LATENESS = "6 hours"
-# Largest input of one micro-batch of the folder jobs (whole files, at least one).
-BATCH_BYTES = 256 << 30
 
 
 @dataclass(frozen=True)
@@ -137,7 +135,7 @@ def _run_keyed(
     spark: SparkSession, name: str, source: str, transform, keys: Sequence[str], max_files: int | None = None
 ) -> DataFrame:
     folders = StreamFolders.fresh(spark, name)
-    updates = transform(table_stream(spark, source, max_files, BATCH_BYTES))
+    updates = transform(table_stream(spark, source, max_files))
     query, table = start_keyed(updates, keys, folders)
     query.awaitTermination()
     return table.read_current(spark)
@@ -145,7 +143,7 @@ def _run_keyed(
 
 def _run_append(spark: SparkSession, name: str, source: str, transform, max_files: int | None = None) -> DataFrame:
     folders = StreamFolders.fresh(spark, name)
-    rows = transform(table_stream(spark, source, max_files, BATCH_BYTES))
+    rows = transform(table_stream(spark, source, max_files))
     start_append(rows, folders.output, folders.checkpoint).awaitTermination()
     return read_appended(spark, folders.output, rows.schema)
 
@@ -233,6 +231,6 @@ def movie_catalog_upsert_stream_job(spark: SparkSession, root: str) -> DataFrame
 def rating_lines_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     folders = StreamFolders.fresh(spark, "rating-lines-ingest")
     ingest = RatingLineIngest(folders.output)
-    lines = table_stream(spark, table_path(root, "rating_lines"), max_bytes_per_trigger=BATCH_BYTES)
+    lines = table_stream(spark, table_path(root, "rating_lines"))
     ingest.start(lines, folders.checkpoint).awaitTermination()
     return ingest.ratings(spark)

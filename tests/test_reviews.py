@@ -74,7 +74,7 @@ def test_tokenizers_on_hand_written_rows(spark):
     )
     stop = spark.createDataFrame([("the",), ("the",), ("of the",), ("Bed",)], "word string")
     no_stop = [r.word for r in V.review_tokens_no_stopwords(reviews, stop).where("id = 1").collect()]
-    assert no_stop == ["bed", "view", "goodcheap"]
+    assert sorted(no_stop) == ["bed", "goodcheap", "view"]  # rows have no order
     top = {(r.word, r.freq) for r in V.top_category_words(reviews, stop).collect()}
     assert top == {("bed,", 1), ("(view).", 1), ("good,cheap", 1), ("bed", 1)}
     by_cat = {r.category: r.total_comments for r in V.reviews_by_category(reviews).collect()}
