@@ -110,6 +110,7 @@ class ByteEncoder:
                  if token not in special}
         if spec["pre_tokenizer"]["type"] != "ByteLevel" or spec.get("normalizer"):
             raise ValueError(f"{path}: not a plain byte-level vocabulary")
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.codec = tiktoken.Encoding("bytes", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
     def chunks(self, text: str) -> list[str]:
@@ -125,5 +126,6 @@ class ByteEncoder:
         return cut
 
     def encode(self, chunks: list[str]) -> list[list[int]]:
-        encode = self.codec.encode
-        return [encode(c[1:] if c[0] == " " else " " + c, allowed_special="all") for c in chunks]
+        texts = [c[1:] if c[0] == " " else " " + c for c in chunks]
+        plain, search = self.codec.encode_ordinary, self.special.search
+        return [self.codec.encode(t, allowed_special="all") if search(t) else plain(t) for t in texts]
