@@ -60,4 +60,4 @@ def split_list(text: Column | str, sep: str = "|") -> Column:
 
 def trim_control(text: Column | str) -> Column:
     """Remove leading and trailing characters with code 32 or below (space, tab, CR, ...)."""
-    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_col(text), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

@@ -115,6 +115,20 @@ def catalog_updates(movies: DataFrame) -> DataFrame:
     return cleaned.groupBy("movie_id").agg(latest).select("movie_id", "_row.*")
 
 
+def late_line_alerts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One alert per distinct (order_id, order_item_id, seller_id, delay_days) of item lines
+    handed to the carrier after their limit.
+
+    Either side may arrive first and any time apart, so both stay in state, repeated rows
+    only once.
+    """
+    lines = items.select("order_id", "order_item_id", "seller_id", F.to_date("shipping_limit_date").alias("limit"))
+    handed = orders.select("order_id", F.to_date("order_delivered_carrier_date").alias("handed"))
+    joined = lines.dropDuplicates().join(handed.where("handed is not null").dropDuplicates(), "order_id")
+    late = joined.withColumn("delay_days", F.datediff("handed", "limit")).where("delay_days > 0")
+    return late.select("order_id", "order_item_id", "seller_id", "delay_days").dropDuplicates()
+
+
 # ---------------------------------------------------------------------------
 # wiring
 
@@ -234,3 +248,10 @@ def rating_lines_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
     lines = table_stream(spark, table_path(root, "rating_lines"))
     ingest.start(lines, folders.checkpoint).awaitTermination()
     return ingest.ratings(spark)
+
+
+def late_line_alerts_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    folders = StreamFolders.fresh(spark, "late-line-alerts")
+    alerts = late_line_alerts(*(table_stream(spark, table_path(root, t)) for t in ("order_items", "shop_orders")))
+    start_append(alerts, folders.output, folders.checkpoint).awaitTermination()
+    return read_appended(spark, folders.output, alerts.schema)

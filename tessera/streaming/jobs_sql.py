@@ -33,3 +33,10 @@ SELECT category, sentiment, count(*) AS n_rows FROM hotel_reviews GROUP BY categ
 MOVIE_CATALOG = RQ.MOVIE_CATALOG_LATEST
 
 RATING_LINES_INGEST = LQ.RATING_LINES_PARSE
+
+LATE_LINE_ALERTS = """
+SELECT DISTINCT order_id, order_item_id, seller_id,
+       CAST(date_diff('day', CAST(shipping_limit_date AS DATE), CAST(order_delivered_carrier_date AS DATE)) AS INT) AS delay_days
+FROM order_items JOIN shop_orders USING (order_id)
+WHERE CAST(order_delivered_carrier_date AS DATE) > CAST(shipping_limit_date AS DATE)
+"""

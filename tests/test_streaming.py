@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.plans import rating_lines as L
 from tessera.plans import ratings as R
@@ -13,10 +14,11 @@ from tessera.plans import reviews as V
 from tessera.plans import shop as S
 from tessera.sources.tables import Tables
 from tessera.streaming import jobs as J
+from tessera.streaming import jobs_sql as JQ
 from tessera.streaming.sources import table_stream
 
 from .conftest import data_path
-from .support import _norm
+from .support import _norm, assert_same, duck
 
 
 def bag(df):
@@ -233,3 +235,20 @@ def test_byte_limit_splits_a_backlog_into_batches(spark, scratch):
     batches = [c for c in os.listdir(os.path.join(folders.checkpoint, "commits")) if c.isdigit()]
     assert len(batches) >= 2
     assert_same_rows(tbl.read_current(spark), S.seller_revenue(Tables(spark, root).order_items))
+
+
+def test_late_line_alerts_survive_a_restart(spark, scratch):
+    """Orders arrive before, with and after their lines; a second run resumes the first."""
+    root = data_path("sf0.001")
+    tables = Tables(spark, root)
+    folders = J.StreamFolders(os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint"))
+    for half in (0, 1):
+        streams = []
+        for name, column in (("order_items", "seller_id"), ("shop_orders", "order_id")):
+            path = os.path.join(scratch, f"{name}.parquet")
+            part = tables.read(name).where(F.pmod(F.hash(column), F.lit(2)) == half)
+            part.unionByName(part.limit(20)).coalesce(1).write.mode("append").parquet(path)
+            streams.append(J.table_stream(spark, path, 1))
+        alerts = J.late_line_alerts(*streams)
+        J.start_append(alerts, folders.output, folders.checkpoint).awaitTermination()
+    assert_same(J.read_appended(spark, folders.output, alerts.schema), duck(root), JQ.LATE_LINE_ALERTS)
