@@ -33,7 +33,8 @@ def rater_adjusted_movie_scores(ratings: DataFrame, penalty: float = 5.0, tolera
         (F.sum("n") + F.lit(penalty)).alias("weight"), F.sum("d").alias("d")), "rater-totals")
 
     def carried(per_pair: DataFrame) -> DataFrame:
-        """For each movie, what the user offsets that ``value`` causes add to its ratings."""
+        """Per movie, the sum over its ratings of user offsets, each the user's total ``value``
+        over their weight."""
         offsets = per_pair.groupBy("user_id").agg(F.sum("value").alias("value")).join(users.select("user_id", "weight"), "user_id")
         offsets = offsets.select("user_id", (F.col("value") / F.col("weight")).alias("offset"))
         return pairs.join(offsets, "user_id").groupBy("movie_id").agg(F.sum(F.col("n") * F.col("offset")).alias("carried"))

@@ -93,7 +93,7 @@ class Tables:
 def read_csv_table(spark: SparkSession, path: str, sep: str = ";", infer_types: bool = True) -> DataFrame:
     """A delimited file or folder with a header row, as exported by spreadsheets and
     shop systems.  Column names are lower-cased so ``Order_ID`` and ``order_id`` name
-    the same column; with ``infer_types`` Spark samples the data to choose types
+    the same column; with ``infer_types`` Spark reads all of the data to choose types
     (one extra pass), otherwise every column is text."""
     df = (
         spark.read.option("header", "true")
