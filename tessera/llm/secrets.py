@@ -24,7 +24,8 @@ KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-OTHER = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+OTHER = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_.=-]{10,}[A-Za-z0-9+/_=-]")
+PART = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 
 
 def known_spans(text: str) -> list[tuple[int, int, int, str]]:
@@ -37,24 +38,47 @@ def known_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def other_spans(text: str, known: list[tuple]) -> list[tuple[int, int, int, str]]:
-    """Strings of letters and digits that no known span touches."""
-    found, i, reach = [], 0, -1
+def mixed(value: str) -> bool:
+    """Whether letters and digits both occur."""
+    return any(map(str.isdigit, value)) and any(map(str.isalpha, value))
+
+
+def toucher(spans: list[tuple]) -> Callable[[re.Match], bool]:
+    """Says of matches, asked in order, whether one touches any of the ordered spans."""
+    i, reach = 0, -1
+
+    def touches(m: re.Match) -> bool:
+        nonlocal i, reach
+        while i < len(spans) and spans[i][0] < m.end():
+            reach = max(reach, spans[i][2])
+            i += 1
+        return reach > m.start()
+
+    return touches
+
+
+def other_spans(text: str, known: list[tuple], typical: Callable[[str], bool]) -> list[tuple[int, int, int, str]]:
+    """Strings of letters and digits that are ``typical`` of a credential.
+
+    A string is judged whole, even if a pattern found something inside it, unless it is
+    just that or belongs to a named credential.  If that fails, the parts between its dots
+    are judged, as a dot may also end a sentence; parts that touch a known span are not.
+    """
+    found, same = [], {(start, end) for start, _, end, _ in known}
+    named, touched = toucher([s for s in known if s[1] == 0]), toucher(known)
     for m in OTHER.finditer(text):
-        value = m[0]
-        if value.isalpha() or not (any(map(str.isdigit, value)) and any(map(str.isalpha, value))):
+        if not mixed(m[0]):
             continue
-        while i < len(known) and known[i][0] < m.end():
-            reach = max(reach, known[i][2])
-            i += 1
-        if reach <= m.start():
-            found.append((m.start(), 3, m.end(), value))
+        if not named(m) and m.span() not in same and typical(m[0]):
+            found.append((m.start(), 3, m.end(), m[0]))
+        elif "." in m[0]:
+            found += [(p.start(), 3, p.end(), p[0]) for p in PART.finditer(text, *m.span()) if mixed(p[0]) and not touched(p) and typical(p[0])]
     return found
 
 
-def learn_formats(examples: dict[int, list[str]], typical: float = 0.05) -> list[tuple[Automaton, float, int, int]]:
-    """An automaton per kind, the likelihood that all but a share ``typical`` of held-back
-    examples reach, and the shortest and longest example."""
+def learn_formats(examples: dict[int, list[str]], typical: float = 0.05) -> list[tuple[Automaton, float]]:
+    """An automaton per kind, and the likelihood that all but a share ``typical`` of
+    held-back examples reach."""
     formats = []
     for _, values in sorted(examples.items()):
         taught, held = [v for i, v in enumerate(values) if i % 5], values[::5]
@@ -62,19 +86,20 @@ def learn_formats(examples: dict[int, list[str]], typical: float = 0.05) -> list
             continue  # too few to tell a format
         automaton = Automaton(taught)
         scores = sorted(map(automaton.likelihood, held))
-        lengths = list(map(len, values))
-        formats.append((automaton, scores[int(typical * len(scores))], min(lengths), max(lengths)))
+        formats.append((automaton, scores[int(typical * len(scores))]))
     return formats
 
 
-def secret_finder(docs: DataFrame, examples: int = 1500) -> Callable[[str], Column]:
+def secret_finder(docs: DataFrame, examples: int = 1500, characters: int = 400_000, taught: int = 1000) -> Callable[[str], Column]:
     """Learns formats from the credentials in ``docs`` (text) and returns a function that
     finds secrets in a text column.
 
     It gives an array of (start, kind, end, value) ordered by start and kind; kinds are
     numbered as in ``KINDS``, positions count code points, and ``end`` is exclusive.
-    Formats are learned from about ``examples`` different values per kind at most, picked
-    by their hashes.  A missing or empty text has no spans.
+    Formats are learned from about ``examples`` different values or ``characters`` per kind
+    at most, picked by their hashes.  A long value teaches by its first ``taught``
+    characters; strings of any length are judged whole.  A missing or empty text has no
+    spans.
     """
 
     @F.arrow_udf("array<struct<kind:int, value:string>>")
@@ -83,10 +108,10 @@ def secret_finder(docs: DataFrame, examples: int = 1500) -> Callable[[str], Colu
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.int32()), ("value", pa.string())])))
 
     values = docs.select(F.explode(known_values("text")).alias("s")).select("s.kind", "s.value")
-    values = stored(values.where("length(value) <= 256").distinct(), "credentials")
+    values = stored(values.select("kind", F.substring("value", 1, taught).alias("value")).distinct(), "credentials")
     share = F.lit(0)
-    for kind, count in values.groupBy("kind").count().collect():
-        share = F.when(F.col("kind") == kind, round(1_000_000 * min(1, examples / count))).otherwise(share)
+    for kind, count, total in values.groupBy("kind").agg(F.count(F.lit(1)), F.sum(F.length("value"))).collect():
+        share = F.when(F.col("kind") == kind, round(1_000_000 * min(1, examples / count, characters / total))).otherwise(share)
     order = F.xxhash64("value")
     picked: dict[int, list[str]] = {}
     for kind, value in values.where(F.pmod(order, F.lit(1_000_000)) < share).orderBy("kind", order).collect():
@@ -94,7 +119,7 @@ def secret_finder(docs: DataFrame, examples: int = 1500) -> Callable[[str], Colu
     formats = docs.sparkSession.sparkContext.broadcast(learn_formats(picked))
 
     def typical(value: str) -> bool:
-        return any(low <= len(value) <= high and a.likelihood(value) >= least for a, least, low, high in formats.value)
+        return any(automaton.likelihood(value) >= least for automaton, least in formats.value)
 
     @F.arrow_udf("array<struct<start:int, kind:int, end:int, value:string>>")
     def spans(texts: pa.Array) -> pa.Array:
@@ -102,7 +127,7 @@ def secret_finder(docs: DataFrame, examples: int = 1500) -> Callable[[str], Colu
         for part in text_lists(texts):
             for text in part:
                 known = known_spans(text)
-                rows.append(sorted(known + [s for s in other_spans(text, known) if typical(s[3])]))
+                rows.append(sorted(known + other_spans(text, known, typical)))
         fields = [("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("value", pa.string())]
         return pa.array([[dict(zip(("start", "kind", "end", "value"), s)) for s in row] for row in rows], pa.list_(pa.struct(fields)))
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from tessera.llm.automata import Automaton
 from tessera.llm.near_duplicates import near_duplicates, shingle_set
 from tessera.llm.packing import best_fit, pack
 from tessera.llm.pieces import encode_and_decode
-from tessera.llm.secrets import redacted, secret_finder
+from tessera.llm.secrets import KINDS, redacted, secret_finder
 from tessera.llm.substrings import remove_repeats
 from tessera.llm.token_counts import token_counts
 from tessera.llm.toxicity import toxicity_scorer
@@ -132,6 +133,20 @@ def test_secrets_by_pattern_and_by_format(spark, nothing):
     assert nothing.select(secret_finder(nothing)("text")).count() == 0
 
 
+def test_credentials_of_learned_formats_are_found_at_any_length(spark):
+    # All credentials here are made up from random characters.
+    random.seed(7)
+    signs = string.ascii_letters + string.digits
+    value = lambda *sizes: "eyJ" + ".".join("".join(random.choices(signs, k=n)) for n in sizes)
+    # Named values have 123 or 305 characters, the bare ones others.
+    named = [f"token = {value(30, 60, 28) if i % 9 else value(30, 240, 30)} now" for i in range(400)]
+    bare = [value(30, 50, 20), value(30, 200, 40), value(30, 900, 600)]
+    texts = named + [f"it was {b}. Then" for b in bare]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(KINDS[s.kind], s.value) for s in r.s] for r in docs.select("doc_id", secret_finder(docs)("text").alias("s")).collect()}
+    assert [found[i] for i in range(400, 403)] == [[("format", b)] for b in bare]
+
+
 def test_automaton_prefers_the_format_it_learned():
     random.seed(5)
     learned = Automaton(["".join(random.choices("0123456789abcdef", k=32)) for _ in range(300)])
