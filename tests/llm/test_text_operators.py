@@ -129,6 +129,7 @@ def test_secrets_by_pattern_and_by_format(spark, nothing):
     by_id = {r.doc_id: r for r in found.collect()}
     assert [s.kind for s in by_id[0].s] == [0, 2] and by_id[0].text[by_id[0].s[0].start :].startswith("token")
     assert [s.kind for s in by_id[900].s] == [1] and by_id[901].s == []
+    assert by_id[902].s == []  # capitals are not typical of the learned format
     assert found.where("doc_id = 0").select(redacted(found.text, found.s)).first()[0] == 'say [SECRET]" now'
     assert nothing.select(secret_finder(nothing)("text")).count() == 0
 
@@ -141,10 +142,11 @@ def test_credentials_of_learned_formats_are_found_at_any_length(spark):
     # Named values have 123 or 305 characters, the bare ones others.
     named = [f"token = {value(30, 60, 28) if i % 9 else value(30, 240, 30)} now" for i in range(400)]
     bare = [value(30, 50, 20), value(30, 200, 40), value(30, 900, 600)]
-    texts = named + [f"it was {b}. Then" for b in bare]
+    plain = "See user-name_2024-report, order_id_000123, server01.example.com and iso-8859-1-encoding."
+    texts = named + [f"it was {b}. Then" for b in bare] + [f"{plain} {bare[0]}", plain]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: [(KINDS[s.kind], s.value) for s in r.s] for r in docs.select("doc_id", secret_finder(docs)("text").alias("s")).collect()}
-    assert [found[i] for i in range(400, 403)] == [[("format", b)] for b in bare]
+    assert [found[i] for i in range(400, 405)] == [*([("format", b)] for b in bare), [("format", bare[0])], []]
 
 
 def test_automaton_prefers_the_format_it_learned():
