@@ -43,23 +43,32 @@ class Codes:
 
     def __init__(self, sample: np.ndarray, bits: int, cosine: float, missed: float, seed: int = 5):
         """Adds tables until a pair at exactly ``cosine`` is expected to share no code in
-        at most a share ``missed`` of all cases, judged by made-up neighbours of the sample."""
+        at most a share ``missed`` of all cases, judged by made-up neighbours of the sample.
+
+        If 64 rotations do not reach that, codes of fewer than ``bits`` bits do; with none,
+        all vectors share one code."""
         random = np.random.default_rng(seed)
         sample = unit(sample)
         self.bits, self.centre, self.rotations = bits, sample.mean(axis=0), []
         across = random.standard_normal(sample.shape)
         across -= (across * sample).sum(axis=1, keepdims=True) * sample
         near = sample if sample.shape[1] == 1 else cosine * sample + math.sqrt(1 - cosine**2) * unit(across)
-        apart = np.ones(len(sample), bool)
-        while apart.mean() > missed and len(self.rotations) < 64:
-            parts = [learn_rotation(sample - self.centre, random) for _ in range(-(-bits // sample.shape[1]))]
-            self.rotations.append(np.concatenate(parts, axis=1))
-            apart &= (self.table(sample, -1) != self.table(near, -1)).all(axis=1)
+        apart, used = np.ones(len(sample), bool), 0
+        while apart.mean() > missed:
+            if used == 64:
+                self.bits -= 1
+                apart, used = np.ones(len(sample), bool), 0
+            if used == len(self.rotations):
+                parts = [learn_rotation(sample - self.centre, random) for _ in range(-(-bits // sample.shape[1]))]
+                self.rotations.append(np.concatenate(parts, axis=1))
+            apart &= (self.table(sample, used) != self.table(near, used)).all(axis=1)
+            used += 1
+        del self.rotations[used:]
 
     def table(self, vectors: np.ndarray, i: int) -> np.ndarray:
         """Codes of unit vectors under one rotation, one column per hash table."""
         signs = (vectors - self.centre) @ self.rotations[i] >= 0
-        tables = signs.shape[1] // self.bits
+        tables = signs.shape[1] // self.bits if self.bits else 1
         return signs[:, : tables * self.bits].reshape(len(vectors), tables, self.bits) @ (1 << np.arange(self.bits, dtype=np.int64))
 
     def __call__(self, vectors: np.ndarray) -> np.ndarray:

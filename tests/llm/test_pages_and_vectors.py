@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tessera.llm.similar_vectors import similar_vectors
+from tessera.llm.similar_vectors import Codes, similar_vectors, unit
 from tessera.llm.vector_search import nearest
 from tessera.llm.vectors import finite_vectors
 from tessera.llm.warc import chunked, read_archives, unchunked, write_archives
@@ -56,3 +56,13 @@ def test_vector_groups_reach_most_links_and_no_others(spark):
     assert len(found) == len(rows)
     got = np.array([found[i] for i in range(len(rows))])
     assert (got <= links).all() and got.sum() >= 0.97 * links.sum()
+
+
+def test_long_codes_are_shortened_until_neighbours_share_one():
+    random = np.random.default_rng(3)
+    data = unit(random.standard_normal((1000, 8)))
+    codes = Codes(data[:500], bits=60, cosine=0.95, missed=0.005)
+    across = random.standard_normal(data.shape)
+    across -= (across * data).sum(axis=1, keepdims=True) * data
+    near = 0.95 * data + (1 - 0.95**2) ** 0.5 * unit(across)
+    assert (codes(data) == codes(near)).any(axis=1).mean() > 0.98
