@@ -86,15 +86,16 @@ def fit(rows: Examples, labels: np.ndarray, given: Examples, swapped: Examples,
 def toxicity_scorer(labelled: DataFrame, sample: int = 20_000, features: int = 30_000, terms=IDENTITY_TERMS) -> Callable[[str], Column]:
     """Learns from ``labelled`` (text, toxic) and returns a function that scores a text column.
 
-    The model learns from about ``sample`` rows at most, picked by a hash of their texts;
-    rows without a text or a label of 0 or 1 are left out.  It weighs at most ``features``
+    The model learns from about ``sample`` rows at most, picked by a hash of all columns but
+    the label, so that an id tells copies of a text apart; rows without a text or a label of 0 or 1 are left out.  It weighs at most ``features``
     words, those of at least five texts that the two labels share most unevenly.  Scores
     lie between 0 and 1, higher for texts that are likelier toxic.  A missing or empty text
     gets the score of a text without known words.
     """
-    usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
+    order = F.xxhash64(*(c for c in labelled.columns if c != "toxic"))
+    usable = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), order.alias("order"))
     share = min(1.0, sample / max(1, usable.count()))
-    hashed = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(1_000_000 * share)
+    hashed = F.pmod("order", F.lit(1_000_000)) < round(1_000_000 * share)
 
     @F.arrow_udf("array<string>")
     def distinct_words(texts: pa.Array) -> pa.Array:
@@ -146,9 +147,9 @@ HELD_OUT = "pmod(crc32(cast(cast(doc_id as string) as binary)), 4) = 2"
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity label, without the quarter held out for evaluation."""
+    """(doc_id, text, toxic) of the documents with a toxicity label, without the quarter held out for evaluation."""
     known = labels.where(f"not ({HELD_OUT})").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(known, "doc_id")
 
 
 def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:

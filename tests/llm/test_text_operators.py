@@ -17,7 +17,7 @@ from tessera.llm.pieces import encode_and_decode
 from tessera.llm.secrets import KINDS, redacted, secret_finder
 from tessera.llm.substrings import remove_repeats
 from tessera.llm.token_counts import token_counts
-from tessera.llm.toxicity import toxicity_scorer
+from tessera.llm.toxicity import labelled_texts, toxicity_scorer
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 PIECES, BYTES = (os.path.join(TOKENIZERS, f) for f in ("piece_bpe_32k.model", "byte_bpe_50k.json"))
@@ -167,3 +167,10 @@ def test_toxicity_ignores_which_group_is_named(spark, nothing):
     assert abs(s[0] - s[1]) < 0.1 and s[2] > 0.5 > s[3] and s[4] == s[5]
     empty = toxicity_scorer(nothing.selectExpr("text", "1 as toxic"))
     assert spark.createDataFrame([("a",)], "text string").select(empty("text")).first()[0] == pytest.approx(0.5)
+
+
+def test_copies_of_a_labelled_text_are_sampled_like_other_rows(spark):
+    # Without any words the score is the share of toxic rows in the sample.
+    docs = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, '!', repeat('?', int(id))) as text")
+    score = toxicity_scorer(labelled_texts(docs, docs.selectExpr("doc_id", "int(text = '!') as toxic")), sample=900)
+    assert spark.createDataFrame([("",)], "text string").select(score("text")).first()[0] == pytest.approx(1 / 3, abs=0.08)
