@@ -28,6 +28,26 @@ def with_text(docs: DataFrame, row: str, changed: Column, text: Column) -> list[
     return [(F.when(changed, new[c]).otherwise(v) if c in new else v).alias(c) for c, v in old.items()]
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` of its own for every row and the given one as ``_given_id``.
+
+    Ids that are all filled and different stay.  Otherwise one row is left per id and text,
+    where a missing id counts as one, and rows are numbered in the order of their ids, those
+    without an id last.
+    """
+    docs = docs.withColumn("_given_id", F.col("doc_id"))
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+    ordered = docs.dropDuplicates(["doc_id", "text"]).repartitionByRange(*order).sortWithinPartitions(*order)
+    return stored(ordered.withColumn("doc_id", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def with_given_ids(docs: DataFrame) -> DataFrame:
+    """Takes back what ``with_own_ids`` did to the ids."""
+    return docs.withColumn("doc_id", F.col("_given_id")).drop("_given_id")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that the classifier calls toxic."""
     score = toxicity_scorer(labelled_texts(docs, read_table(spark, sf_dir, "labels")))
@@ -37,20 +57,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near duplicates.
 
-    Rows without an id are all kept, as are rows repeated under one id.
+    Rows without an id, or repeated under one, are documents like any other; of those with
+    the same id and text, one is kept.
     """
-    dropped = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
+    rows = with_own_ids(docs)
+    dropped = near_duplicates(rows).where("not kept").select("doc_id")
     # Once stored, its true size decides how it is joined.
-    return docs.join(stored(dropped, "dropped-documents"), "doc_id", "left_anti").select(*docs.columns)
+    return with_given_ids(rows.join(stored(dropped, "dropped-documents"), "doc_id", "left_anti")).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes passages of 50 words or more that a document with a smaller id holds.
+    """Removes passages of 50 words or more that a document with a smaller id holds, or an
+    earlier one of several rows under one id or without any.
 
     Documents without such a passage stay as they are; others keep their remaining words,
     joined by single spaces.
     """
-    return remove_repeats(docs).select(with_text(docs, "document", F.col("n_removed") > 0, F.col("kept")))
+    rows = with_own_ids(docs)
+    cut = remove_repeats(rows).select(with_text(rows, "document", F.col("n_removed") > 0, F.col("kept")))
+    return with_given_ids(cut).select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
