@@ -7,10 +7,8 @@ every pair that is a piece, the best one leaves first, and its neighbours enter
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +35,7 @@ class PieceCodec:
         if len(self.bytes) < 256:
             raise ValueError(f"{path}: no pieces for single bytes")
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.ids = {pieces[i]: i for i in plain}
-        self.ranks = {pieces[i]: -model.get_score(i) for i in plain}
+        self.ranks = {pieces[i]: (-model.get_score(i), i) for i in plain}
         self.surfaces = [b""] * len(pieces)
         for i in plain:
             self.surfaces[i] = pieces[i].replace(SPACE, " ").encode()
@@ -48,48 +45,57 @@ class PieceCodec:
     def merge(self, text: str) -> list[int]:
         """Ids of one chunk, spaces written as in the vocabulary."""
         rank, end = self.ranks.get, len(text)
-        # Symbols stand where they start; ``begins`` has their start where they end.
         symbols: list[str | None] = list(text)
-        begins = list(range(end))
-        agenda = [(found, i, pair) for i, pair in enumerate(map(add, text, text[1:])) if (found := rank(pair)) is not None]
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        agenda = []
+        for i in range(end - 1):
+            pair = symbols[i] + symbols[i + 1]
+            if found := rank(pair):
+                agenda.append((found[0], i, pair))
         heapify(agenda)
         while agenda:
             _, i, pair = heappop(agenda)
-            left = symbols[i]
+            left, j = symbols[i], after[i]
             # The entry is out of date if either symbol has since been merged.
-            if left is None or (j := i + len(left)) >= end or left + symbols[j] != pair:
+            if left is None or j >= end or left + symbols[j] != pair:
                 continue
             symbols[i], symbols[j] = pair, None
-            k = i + len(pair)
-            begins[k - 1] = i
-            if k < end and (found := rank(wider := pair + symbols[k])) is not None:
-                heappush(agenda, (found, i, wider))
-            if i and (found := rank(wider := symbols[h := begins[i - 1]] + pair)) is not None:
-                heappush(agenda, (found, h, wider))
-        ids, known = [], self.ids
-        for symbol in filter(None, symbols):
-            if symbol in known:
-                ids.append(known[symbol])
-            else:
-                ids += [self.bytes[b] for b in symbol.encode()]
+            after[i] = k = after[j]
+            if k < end:
+                before[k] = i
+                if found := rank(wider := pair + symbols[k]):
+                    heappush(agenda, (found[0], i, wider))
+            if (h := before[i]) >= 0 and (found := rank(wider := symbols[h] + pair)):
+                heappush(agenda, (found[0], h, wider))
+        ids = []
+        for symbol in symbols:
+            if symbol is not None:
+                found = rank(symbol)
+                ids += [found[1]] if found else [self.bytes[b] for b in symbol.encode()]
         return ids
 
-    def encode(self, chunks: list[str]) -> list[tuple[bytes, bytes]]:
-        """32-bit ids of each chunk, checked against the library's, and the bytes they stand for."""
+    def encode(self, chunks: list[str]) -> list[bytes]:
+        """32-bit ids of each chunk, after checking them against the library's."""
         own = [self.merge(SPACE + chunk.replace(" ", SPACE)) for chunk in chunks]
         for chunk, ids, expected in zip(chunks, own, self.cutter.encode(chunks), strict=True):
             if ids != expected:
                 raise ValueError(f"sentencepiece encodes {chunk!r} as {expected}, not {ids}")
-        return [(array("i", ids).tobytes(), b"".join(map(self.surfaces.__getitem__, ids))) for ids in own]
+        return [np.array(ids, "<i4").tobytes() for ids in own]
 
+    def decode(self, ids: list[int]) -> str:
+        """Text of the ids, without the space that encoding puts first."""
+        text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
+        return text.removeprefix(" ")
 
-def encode_and_decode(docs: DataFrame, model: str, remembered: int = 250_000) -> DataFrame:
+
+def encode_and_decode(docs: DataFrame, model: str, remembered: int = 1_000_000) -> DataFrame:
     """(doc_id, ids, decoded) for every row of ``docs`` (doc_id, text).
 
     ``ids`` are those of the sentencepiece library for the whole text without begin or
     end ids, ``decoded`` is the text they stand for.  A missing or empty text gives no
     ids and an empty text; repeated rows are encoded each; other columns are ignored.
-    ``model`` is a file that every worker can open.
+    ``model`` is a file that every worker can open.  A worker remembers the ids of about
+    ``remembered`` chunks (200 MB), as merging symbols takes most of the time.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +105,11 @@ def encode_and_decode(docs: DataFrame, model: str, remembered: int = 250_000) ->
             for part in text_slices(batch):
                 rows = [codec.cutter.chunks(text) for text in texts_of(part)]
                 known.learn(rows)
-                found = [list(map(known.__getitem__, row)) for row in rows]
-                encoded = [np.frombuffer(b"".join([ids for ids, _ in chunks]), np.int32) for chunks in found]
-                # The first chunk brings a space that the text doesn't have.
-                decoded = [b"".join([text for _, text in chunks]).decode("utf-8", "replace").removeprefix(" ") for chunks in found]
+                encoded = [np.frombuffer(b"".join(map(known.__getitem__, row)), "<i4") for row in rows]
                 ends = np.cumsum([0, *map(len, encoded)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(encoded))),
-                     pa.array(decoded, pa.string())],
+                     pa.array([codec.decode(ids.tolist()) for ids in encoded], pa.string())],
                     ["doc_id", "ids", "decoded"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
