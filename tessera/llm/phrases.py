@@ -124,7 +124,7 @@ def phrase_hashes(phrases: DataFrame, width: int) -> DataFrame:
     return phrases.select("lang", "phrase").mapInArrow(compute, "hash long")
 
 
-def phrases(docs: DataFrame, least: int = 100, longest: int = 5, absorbed: int = 100, chunk: int = 8 << 20) -> DataFrame:
+def phrases(docs: DataFrame, least: int = 100, longest: int = 5, absorbed: int = 100, chunk: int = 3 << 20) -> DataFrame:
     """(lang, phrase, a, l, r, n, score) of the fixed phrases in ``docs`` (lang, text).
 
     A-Z count as a-z.  Texts are cut into pieces at ``.,;:!?`` and line ends, and pieces
