@@ -81,6 +81,16 @@ def write_movie_rating_report(report: DataFrame, path: str) -> None:
     write_lines(report, "line", path, mode="errorifexists")
 
 
+def write_genre_rating_report(report: DataFrame, path: str) -> None:
+    """Write the per-genre rating lines; fails if ``path`` already exists."""
+    write_lines(report, "line", path, mode="errorifexists")
+
+
+def write_movie_gender_report(report: DataFrame, path: str) -> None:
+    """Write the per-movie lines of male and female means; fails if ``path`` already exists."""
+    write_lines(report, "line", path, mode="errorifexists")
+
+
 def write_movie_age_report(report: DataFrame, path: str) -> None:
     """Write the per-movie age-band lines, replacing an existing folder."""
     write_lines(report, "line", path, mode="overwrite")

@@ -58,6 +58,21 @@ def test_report_writers(spark, scratch):
     assert spark.read.text(ages).where("value LIKE '%nu%' AND value NOT LIKE '%NA%'").count() <= age_report.count()
 
 
+def test_genre_and_gender_reports_read_back(spark, scratch):
+    ratings = spark.createDataFrame([(1, 7, 4.0), (2, 7, 4.5), (3, 8, 1.0)], "user_id long, movie_id long, rating double")
+    movies = spark.createDataFrame([(7, " Up, Again (2001) ", "Drama|War", 1), (8, "Low (1999)", "War", 2)], "movie_id long, title string, genres string, line_no long")
+    viewers = spark.createDataFrame([(1, "M", 20, 1, "0"), (2, "f", 30, 1, "0"), (3, "M", 40, 1, "0")],
+                                    "user_id long, gender string, age int, occupation_id long, zip string")
+    genres, genders = os.path.join(scratch, "genres"), os.path.join(scratch, "genders")
+    P.write_genre_rating_report(P.genre_rating_report(ratings, movies), genres)
+    P.write_movie_gender_report(P.movie_gender_report(ratings, viewers, movies), genders)
+    lines = lambda path: sorted(r.value for r in spark.read.text(path).collect())
+    assert lines(genres) == ["Drama\tAvg: 4.25, Count: 2", "War\tAvg: 3.17, Count: 3"]
+    assert lines(genders) == ["Low (1999)\tMale: 1.00, Female: 0.00", "Up, Again (2001)\tMale: 4.00, Female: 4.50"]
+    with pytest.raises(Exception, match="already exists"):
+        P.write_genre_rating_report(P.genre_rating_report(ratings, movies), genres)
+
+
 def test_count_reports_written_descending(spark, scratch):
     t = Tables(spark, data_path("sf0.01"))
     root = os.path.join(scratch, "counts")
