@@ -74,7 +74,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     joined by single spaces.
     """
     rows = with_own_ids(docs)
-    cut = remove_repeats(rows).select(with_text(rows, "document", F.col("n_removed") > 0, F.col("kept")))
+    # Workers still hold memory from earlier stages, so a task gathers fewer windows at once.
+    cut = remove_repeats(rows, chunk_windows=1_000_000).select(with_text(rows, "document", F.col("n_removed") > 0, F.col("kept")))
     return with_given_ids(cut).select(*docs.columns)
 
 
