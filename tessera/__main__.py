@@ -3,8 +3,8 @@
     python -m tessera ratings.movie_rating_summary_job --data /warehouse --out /reports/m1
     python -m tessera shop.category_revenue_job --data /warehouse --out /reports/c7 --format csv
 
-The job is named by its module under ``tessera.plans`` or ``tessera.streaming`` and
-its ``*_job`` function; it receives the session and the data folder.  Unless
+The job is named by its module under ``tessera.plans`` or ``tessera.streaming``, or by
+the full name of any other module, and its ``*_job`` function; it receives the session and the data folder.  Unless
 ``spark.sql.shuffle.partitions`` is set, partitions follow the size of that folder.
 """
 
@@ -24,9 +24,9 @@ def resolve(name: str):
     module_name, _, func = name.rpartition(".")
     if not func.endswith("_job"):
         raise SystemExit(f"{name}: name a *_job function, e.g. ratings.movie_rating_summary_job")
-    for package in PACKAGES:
+    for full_name in [f"{package}.{module_name}" for package in PACKAGES] + [module_name]:
         try:
-            module = importlib.import_module(f"{package}.{module_name}")
+            module = importlib.import_module(full_name)
         except ModuleNotFoundError:
             continue
         if hasattr(module, func):

@@ -10,6 +10,7 @@ from .conftest import data_path
 
 def test_resolve_finds_jobs_by_module_and_name():
     assert resolve("shop.seller_revenue_job") is shop.seller_revenue_job
+    assert resolve("tessera.plans.shop.seller_revenue_job") is shop.seller_revenue_job
     with pytest.raises(SystemExit):
         resolve("shop.seller_revenue")
     with pytest.raises(SystemExit):
