@@ -203,7 +203,16 @@ def repeated_intervals(docs: DataFrame, width: int, buckets: int, chunk_windows:
     return repeats.groupBy("part").applyInArrow(gather, REPEATS)
 
 
-def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_000) -> DataFrame:
+def bucket_count(docs: DataFrame, bucket_bytes: int) -> int:
+    """Buckets of hashes, so that each gets the windows of about ``bucket_bytes`` of text;
+    at least one per shuffle partition, so that all of them have work."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // bucket_bytes))
+
+
+def remove_repeats(
+    docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_000, bucket_bytes: int = 12_000_000,
+) -> DataFrame:
     """(document, n_words, n_removed, kept) for every row of ``docs`` (doc_id, text).
 
     ``document`` is the row with all its columns.  Words are what stands between ASCII
@@ -213,9 +222,10 @@ def remove_repeats(docs: DataFrame, width: int = 50, chunk_windows: int = 2_000_
     irrelevant.  A missing or empty text has no words.  Rows that share an id never remove
     words from each other; rows without an id come after all others.
 
-    The hash of a window has 64 bits.  ``chunk_windows`` bounds the memory of a task.
+    The hash of a window has 64 bits.  ``chunk_windows`` bounds the memory of a task that
+    reads texts, ``bucket_bytes`` that of one that compares hashes, however large the input.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs, bucket_bytes)
     keys = [F.coalesce(F.col("doc_id").cast("long"), F.lit(int(NO_ID))).alias("doc_id"), F.hash("text").alias("text_hash")]
     found = repeated_intervals(docs.select(*keys, "text"), width, buckets, chunk_windows)
 

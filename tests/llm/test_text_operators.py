@@ -15,7 +15,7 @@ from tessera.llm.near_duplicates import near_duplicates, shingle_set
 from tessera.llm.packing import best_fit, pack
 from tessera.llm.pieces import encode_and_decode
 from tessera.llm.secrets import KINDS, redacted, secret_finder
-from tessera.llm.substrings import remove_repeats
+from tessera.llm.substrings import bucket_count, remove_repeats
 from tessera.llm.token_counts import token_counts
 from tessera.llm.toxicity import labelled_texts, toxicity_scorer
 
@@ -90,11 +90,20 @@ def test_repeated_windows_are_removed_from_later_documents(spark, nothing):
     for i, w in split:
         cut = {j for k in range(len(w) - width + 1) if first[tuple(w[k : k + width])] < order(i) for j in range(k, k + width)}
         expected.append((str(i), len(w), len(cut), " ".join(x for j, x in enumerate(w) if j not in cut)))
-    found = remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"), width, chunk_windows=20)
-    assert sorted((str(r.document.doc_id), r.n_words, r.n_removed, r.kept) for r in found.collect()) == sorted(expected)
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    for bucket_bytes in (100, 10**9):
+        found = remove_repeats(rows, width, chunk_windows=20, bucket_bytes=bucket_bytes)
+        assert sorted((str(r.document.doc_id), r.n_words, r.n_removed, r.kept) for r in found.collect()) == sorted(expected)
     assert remove_repeats(nothing).count() == 0
 
 
+def test_buckets_of_windows_follow_the_text_not_the_partitions(spark):
+    texts = spark.range(1000).select(F.lpad(F.lit("x"), 100, "y").alias("text"))
+    assert bucket_count(texts, 1000) == 100
+    assert bucket_count(texts.union(texts), 1000) == 200
+    assert bucket_count(texts, 10**9) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, nothing):
     random.seed(2)
     texts = {}
