@@ -5,7 +5,7 @@
   frequencies (no vocabulary is built on the driver) weighted by IDF; the classifier
   is logistic regression.
 - ``rating_matrix_factorization``: user and movie factors by alternating least
-  squares (block-partitioned, so a hot user or movie is spread over blocks), used to
+  squares (partitioned into blocks; all ratings of one movie are in one block), used to
   predict held-out ratings.
 - ``movie_recommendations_top_k``: the k best-scored movies a user has not rated.
 - ``customer_kmeans_segments``: k-means over standardized customer features.

@@ -9,8 +9,8 @@ counts use ``tokenize_default``; the top-word reports use ``tokenize_spaces`` an
 punctuation on words.  Stop words match byte for byte, so entries with capitals or
 spaces never match a token.
 
-Scale notes: rows are filtered by sentiment before exploding text; the stop list is a
-broadcast anti join only after its size is checked; word counts aggregate partially
+Scale notes: rows are filtered by sentiment before exploding text; the planner decides
+from its size whether the stop list is broadcast; word counts aggregate partially
 per task, so a very frequent word costs one row per task in the shuffle; top-k per
 group is planned as a ``WindowGroupLimit``.
 """
