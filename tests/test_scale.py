@@ -62,6 +62,15 @@ def test_carriage_returns_survive_delimited_files(spark, scratch):
     assert sorted(map(tuple, read_delimited(spark, f"{scratch}/d", "x string, y string").collect()), key=str) == sorted(rows, key=str)
 
 
+def test_delimited_files_stay_small(spark, scratch):
+    rows = 1_100_000
+    write_delimited(spark.range(rows).coalesce(1), f"{scratch}/d")
+    back = read_delimited(spark, f"{scratch}/d", "id long")
+    per_file = back.groupBy(F.input_file_name()).agg(F.count("id").alias("n"), F.sum("id").alias("total")).collect()
+    assert max(r.n for r in per_file) <= rows / 2
+    assert sum(r.n for r in per_file) == rows and sum(r.total for r in per_file) == rows * (rows - 1) // 2
+
+
 def test_reports_come_sorted(spark):
     folder = data_path("sf0.01")
     for job, column in ((shop.orders_by_country_job, "number_of_orders"), (shop.seller_revenue_job, "total_sales"),
