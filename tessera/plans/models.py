@@ -17,6 +17,8 @@ same side.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -227,37 +229,95 @@ def prediction_error(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _depth(n_rated: Column, k: int, growth: int, n_items: int) -> Column:
-    """Candidates to request for a user: k plus the next power of ``growth`` >= n_rated,
-    never more than the number of movies with factors."""
-    steps = F.ceil(F.log(float(growth), F.greatest(n_rated, F.lit(1)).cast("double")) - F.lit(1e-9))
-    depth = F.lit(k) + F.pow(F.lit(float(growth)), steps).cast("long")
-    return F.least(depth, F.lit(n_items)).cast("int")
-
-
-def recommend_unrated(model: ALSModel, pairs: DataFrame, k: int, growth: int = 4) -> DataFrame:
+def recommend_unrated(
+    model: ALSModel, pairs: DataFrame, k: int, users_per_task: int = 1 << 15, movies_per_task: int = 1 << 18,
+) -> DataFrame:
     """Exact top-k movies per user among movies with factors that the user has not rated.
 
-    A user who rated n movies needs at most k + n scored candidates, so users are
-    grouped by k + growth^ceil(log_growth n) (capped at the number of movies) and each
-    group asks the model for that many.  The number of groups is logarithmic in the
-    largest n, and no user gets more than growth * n + k candidates.  Rated movies are
-    then removed with an anti join and the best k remaining kept."""
-    n_items = model.itemFactors.count()
-    per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rated"))
-    per_user = per_user.withColumn("depth", _depth(F.col("n_rated"), k, growth, n_items))
-    depths = sorted(r.depth for r in per_user.select("depth").distinct().collect())
-    candidates = None
-    for depth in depths:
-        users = per_user.where(F.col("depth") == depth).select("user_id")
-        recs = model.recommendForUserSubset(users, depth).select(
-            "user_id", F.explode("recommendations").alias("r")
-        ).select("user_id", F.col("r.movie_id").alias("movie_id"), F.col("r.rating").cast("double").alias("score"))
-        candidates = recs if candidates is None else candidates.unionByName(recs)
-    if candidates is None:
-        return pairs.sparkSession.createDataFrame([], "user_id int, movie_id int, score double, rank int")
-    unrated = candidates.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    return top_k_per_group(unrated, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], k)
+    Users and movies are dealt into blocks, and a task finds the best k movies of one block
+    for the users of another.  It knows what they rated there, so no more than k rows per
+    user leave it, however much a user rated."""
+    top = _best_of_blocks(model, pairs, k, users_per_task, movies_per_task)
+    return top_k_per_group(top, "user_id", [F.col("score").desc(), F.col("movie_id").asc()], k)
+
+
+def _best_of_blocks(model: ALSModel, pairs: DataFrame, k: int, users_per_task: int, movies_per_task: int) -> DataFrame:
+    n_users = -(-model.userFactors.count() // users_per_task) or 1
+    n_movies = -(-model.itemFactors.count() // movies_per_task) or 1
+    user_block = F.pmod(F.hash("user_id"), F.lit(n_users)).alias("users")
+    movie_block = F.pmod(F.hash("movie_id"), F.lit(n_movies)).alias("movies")
+    every = {name: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias(name) for name, n in (("users", n_users), ("movies", n_movies))}
+
+    rated = pairs.groupBy("user_id", movie_block).agg(F.collect_list("movie_id").alias("rated"))
+    users = model.userFactors.withColumnRenamed("id", "user_id").join(pairs.select("user_id").distinct(), "user_id", "left_semi")
+    users = users.select("user_id", "features", user_block, every["movies"]).join(rated, ["user_id", "movies"], "left")
+    users = users.withColumn("rated", F.coalesce("rated", F.array().cast("array<int>")))
+    movies = model.itemFactors.withColumnRenamed("id", "movie_id").select("movie_id", "features", movie_block, every["users"])
+
+    def best(users: pa.Table, movies: pa.Table) -> pa.Table:
+        return _best_unrated(users.combine_chunks(), movies.combine_chunks(), k)
+
+    return users.groupBy("users", "movies").cogroup(movies.groupBy("users", "movies")).applyInArrow(
+        best, "user_id int, movie_id int, score double")
+
+
+def _best_unrated(users: pa.Table, movies: pa.Table, k: int, users_at_once: int = 512, movies_at_once: int = 4096) -> pa.Table:
+    """The k best unrated movies of each user, ties to the smaller id.
+
+    Movies come by falling length of their factors.  A score is at most the product of both
+    lengths, so a user is done once that can't reach the k-th best score so far."""
+    found = [pa.table({"user_id": pa.array([], pa.int32()), "movie_id": pa.array([], pa.int32()), "score": pa.array([], pa.float64())})]
+    if not users.num_rows or not movies.num_rows:
+        return found[0]
+
+    def column(table: pa.Table, name: str) -> pa.Array:
+        return pa.concat_arrays(table[name].chunks)
+
+    def factors(table: pa.Table) -> np.ndarray:
+        return column(table, "features").flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
+
+    ids, y = column(movies, "movie_id").to_numpy(), factors(movies)
+    length = np.linalg.norm(y, axis=1)
+    order = np.argsort(-length, kind="stable")
+    ids, y, length = ids[order], np.ascontiguousarray(y[order]), length[order]
+    by_id = np.argsort(ids)
+
+    for start in range(0, users.num_rows, users_at_once):
+        part = users.slice(start, users_at_once)
+        names, x, lists = column(part, "user_id").to_numpy(), factors(part), column(part, "rated")
+        reach = np.linalg.norm(x, axis=1) * (1 + 1e-5)
+        # Rated movies as places in ``ids``, in that order.
+        owner, seen = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        place = by_id[np.minimum(np.searchsorted(ids, seen, sorter=by_id), len(ids) - 1)]
+        owner, place = owner[ids[place] == seen], place[ids[place] == seen]
+        order = np.argsort(place)
+        owner, place = owner[order], place[order]
+
+        row, col, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+        kth = np.full(len(x), -np.inf, np.float32)
+        for first in range(0, len(ids), movies_at_once):
+            active = np.flatnonzero(reach * length[first] >= kth)
+            if not len(active):
+                break
+            scores = x[active] @ y[first : first + movies_at_once].T
+            a, b = np.searchsorted(place, [first, first + movies_at_once])
+            mine = np.searchsorted(active, owner[a:b])
+            known = active[np.minimum(mine, len(active) - 1)] == owner[a:b]
+            scores[mine[known], place[a:b][known] - first] = -np.inf
+            better = scores.max(axis=1) >= kth[active]
+            active, scores = active[better], scores[better]
+            new = np.flatnonzero(kth[active] == -np.inf)
+            if scores.shape[1] > k and len(new):
+                kth[active[new]] = np.partition(scores[new], -k, axis=1)[:, -k]
+            r, c = np.nonzero((scores >= kth[active, None]) & (scores > -np.inf))
+            row, col, score = np.append(row, active[r]), np.append(col, c + first), np.append(score, scores[r, c])
+            order = np.lexsort((ids[col], -score, row))
+            row, col, score = row[order], col[order], score[order]
+            rank = np.arange(len(row)) - np.searchsorted(row, row)
+            kth[row[rank == k - 1]] = score[rank == k - 1]
+            row, col, score = row[rank < k], col[rank < k], score[rank < k]
+        found.append(pa.table({"user_id": names[row], "movie_id": ids[col], "score": score.astype(float)}))
+    return pa.concat_tables(found)
 
 
 def movie_recommendations_top_k(

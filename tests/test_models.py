@@ -91,6 +91,23 @@ def test_recommendations_match_brute_force(spark, k):
         assert not set(have) & rated.get(u, set())
 
 
+@pytest.mark.parametrize("users_per_task, movies_per_task", [(1 << 15, 1 << 18), (40, 30)])
+def test_heavy_raters_get_no_more_candidates(spark, users_per_task, movies_per_task):
+    # Made-up ratings: the first user rated all movies but three.
+    pick = np.random.default_rng(4)
+    rows = [(u, m, float(pick.integers(1, 6))) for u in range(100) for m in range(120) if (m > 2 if u == 0 else pick.random() < 0.2)]
+    pairs = spark.createDataFrame(rows, "user_id int, movie_id int, rating double").cache()
+    model = M.fit_rating_factors(pairs, rank=3, max_iter=2)
+    blocks = -(-model.itemFactors.count() // movies_per_task)
+    assert M._best_of_blocks(model, pairs, 5, users_per_task, movies_per_task).count() <= 100 * 5 * blocks
+    got = M.recommend_unrated(model, pairs, 5, users_per_task, movies_per_task).collect()
+    rated, x, y = {r[:2] for r in rows}, *({r.id: np.array(r.features) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    for u in range(100):
+        want = sorted((x[u] @ y[m] for m in y if (u, m) not in rated), reverse=True)[:5]
+        mine = sorted((r for r in got if r.user_id == u), key=lambda r: r.rank)
+        assert np.allclose([r.score for r in mine], want, atol=1e-4) and not {(u, r.movie_id) for r in mine} & rated
+
+
 def test_kmeans_segments_cover_every_customer(spark):
     t = Tables(spark, data_path("sf0.01"))
     seg = M.customer_kmeans_segments(t.shop_orders, t.order_items, k=4).cache()
