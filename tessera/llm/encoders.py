@@ -11,6 +11,8 @@ import json
 import re
 from collections.abc import Callable
 
+import numpy as np
+
 SPACE = "▁"  # how sentencepiece vocabularies write a space
 
 
@@ -125,6 +127,10 @@ class ByteEncoder:
             del cut[0]
         return cut
 
+    def ids(self, text: str) -> np.ndarray:
+        """Ids of a whole text.  Where many words are rare, this is faster than looking chunks up."""
+        return self.codec.encode_to_numpy(text, allowed_special="all")
+
     def encode(self, chunks: list[str]) -> list[list[int]]:
         texts = [c[1:] if c[0] == " " else " " + c for c in chunks]
         plain, search = self.codec.encode_ordinary, self.special.search

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import text_slices, texts_of
-from tessera.llm.encoders import ByteEncoder, ChunkCache, kept
+from tessera.llm.encoders import ByteEncoder, kept
 from tessera.session import stored
 from tessera.sources.tables import read_table
 
@@ -36,16 +36,12 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, w
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept((tokenizer,), lambda: ByteEncoder(tokenizer))
-        compute = lambda chunks: [np.array(ids, "<u4").tobytes() for ids in encoder.encode(chunks)]
-        known = kept((tokenizer, "ids"), lambda: ChunkCache(compute))
         task, seen, end = TaskContext.get().partitionId(), defaultdict(int), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in text_slices(batch):
-                rows = [encoder.chunks(text) for text in texts_of(part)]
-                known.learn(rows)
                 out, source, ids = [], [], []
-                for i, row in enumerate(rows):
-                    data = b"".join(map(known.__getitem__, row)) + end
+                for i, text in enumerate(texts_of(part)):
+                    data = encoder.ids(text).astype("<u4", copy=False).tobytes() + end
                     n = len(data) // 4
                     start, stop = 0, (n - 1) % capacity + 1
                     piece = 0

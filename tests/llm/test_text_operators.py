@@ -12,6 +12,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from tessera.llm.automata import Automaton
+from tessera.llm.encoders import ByteEncoder
 from tessera.llm.near_duplicates import near_duplicates, shingle_set
 from tessera.llm.packing import best_fit, pack
 from tessera.llm.pieces import encode_and_decode
@@ -61,6 +62,12 @@ def test_packed_pieces_hold_the_ids_of_the_library(spark, docs, nothing):
     assert pack(nothing, BYTES).count() == 0
 
 
+def test_ids_of_whole_texts_equal_the_library():
+    library, encoder = tokenizers.Tokenizer.from_file(BYTES), ByteEncoder(BYTES)
+    for text in [t or "" for t in ODD] + ["a <|endoftext|>  <|endoftext|>\n\n b ", " " * 50_000 + "x"]:
+        assert encoder.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_in_rounds_needs_no_more_sequences_than_one_by_one():
     random.seed(3)
     waiting = {n: random.randrange(40) for n in range(1, 101)}
