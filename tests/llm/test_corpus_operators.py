@@ -5,12 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tessera.llm.contamination import benchmark_passages
-from tessera.llm.filters import hash_filter
+from tessera.llm.filters import HashFilter, hash_filter
 from tessera.llm.manifest import folded_root, manifest, row_digest, siblings_digest, witnessed
-from tessera.llm.phrases import phrases
+from tessera.llm.phrases import Tokens, frequent_slots, phrase_counts, phrases
 
 
 def sha(text):
@@ -120,3 +121,23 @@ def test_phrases_equal_brute_force(spark):
     rows = [tuple(r) for r in phrases(docs, least=8, longest=4, absorbed=90, chunk=2000).collect()]
     assert len(rows) == len(set(rows)) and set(rows) == expected
     assert phrases(docs.limit(0)).count() == 0
+
+
+def test_rare_pairs_of_frequent_words_are_left_out_before_words_are_sent(spark):
+    pick = random.Random(7)
+    texts = [" ".join(f"w{pick.randrange(200)}" for _ in range(500)) + " . fixed pair . fixed pair" for _ in range(40)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(3)
+    frequent = frequent_slots(docs, range(1, 3), None, least=50, chunk=3000, most=1000)
+    passed = [len(frequent.members(slots.astype(np.uint64))) for _, slots in Tokens(texts).places([1, 2], "en", None)]
+    assert passed == [40 * 504, 80]
+
+
+def test_phrases_that_share_slots_are_counted_apart(spark):
+    pick = random.Random(8)
+    texts = [" ".join(f"w{pick.randrange(20)}" for _ in range(300)) for _ in range(12)]
+    docs = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(2)
+    anything = HashFilter(np.full(1024, 2**64 - 1, np.uint64))
+    found = phrase_counts(docs, [anything] * 3, least=3, chunk=500, most=400).collect()
+    counts = Counter(" ".join(w[i : i + n]) for w in map(str.split, texts) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    expected = {p: n for p, n in counts.items() if n >= 3} | {"": 3600}
+    assert len(found) == len(expected) and {r.phrase: r.n for r in found} == expected
